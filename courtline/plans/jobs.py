@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import metrics
+from courtline.operators import matches, metrics, players, points
 from courtline.plans import fs
 from courtline.plans.pipeline import Warehouse, run_load
 from courtline.plans.pipeline import stage_row_counts as _stage_row_counts
@@ -170,4 +170,71 @@ def tournament_late_round_share(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.tournament_late_round_share(loaded_warehouse(spark, data_dir).cleaned())
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
+
+
+# --- per-match, per-player and point statistics over cleaned points -------------
+
+
+def _cleaned(spark, data_dir):
+    return loaded_warehouse(spark, data_dir).cleaned()
+
+
+def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.match_summary(_cleaned(spark, data_dir))
+
+
+def running_points_won(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.running_points_won(_cleaned(spark, data_dir))
+
+
+def longest_point_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.longest_point_streaks(_cleaned(spark, data_dir))
+
+
+def match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.match_outcomes(_cleaned(spark, data_dir))
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.head_to_head(matches.match_outcomes(_cleaned(spark, data_dir)))
+
+
+def point_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.point_number_gaps(_cleaned(spark, data_dir))
+
+
+def player_serve_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.player_serve_stats(_cleaned(spark, data_dir))
+
+
+def serve_volley_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.serve_volley_by_player(_cleaned(spark, data_dir))
+
+
+def top_ace_players_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.top_ace_players_by_year(players.player_serve_stats(_cleaned(spark, data_dir)))
+
+
+def player_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.player_activity_by_year(_cleaned(spark, data_dir))
+
+
+def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = loaded_warehouse(spark, data_dir)
+    return players.player_name_variants(wh.dim_player(), wh.cleaned())
+
+
+def points_by_tournament_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return points.points_by_tournament_year(_cleaned(spark, data_dir))
+
+
+def second_serve_error_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
+    return points.second_serve_error_by_tournament(_cleaned(spark, data_dir))
+
+
+def approach_rate_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    return points.approach_rate_by_round(_cleaned(spark, data_dir))
+
+
+def points_by_game_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return points.points_by_game_score(_cleaned(spark, data_dir))
