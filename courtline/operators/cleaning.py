@@ -52,8 +52,9 @@ def expand_match_id(df: DataFrame, match_id: str = "match_id") -> DataFrame:
     return df.withColumns(match_id_parts(match_id))
 
 
-def parse_points(raw: DataFrame) -> DataFrame:
-    """Raw points (text or typed) -> the 16 cleaned columns, before any row is removed."""
+def parse_points(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw points (text or typed) -> the 16 cleaned columns, before any row is
+    removed; ``keep`` names raw columns to carry along in front."""
     parts = match_id_parts("match_id")
     cols = {
         "point_id": as_int(raw, "pt"),
@@ -69,7 +70,7 @@ def parse_points(raw: DataFrame) -> DataFrame:
         "pt_winner": as_int(raw, "pt_winner"),
         **parts,
     }
-    return raw.select(*[cols[c].alias(c) for c in CLEANED_COLUMNS])
+    return raw.select(*keep, *[cols[c].alias(c) for c in CLEANED_COLUMNS])
 
 
 def drop_incomplete(points: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import matches, metrics, players, points
+from courtline.operators import matches, metrics, players, points, quality, sheets
 from courtline.plans import fs
 from courtline.plans.pipeline import Warehouse, run_load
 from courtline.plans.pipeline import stage_row_counts as _stage_row_counts
@@ -49,6 +49,15 @@ def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, work_root(spark, "warehouse", fs.fingerprint(spark, [src])))
 
 
+def published(spark: SparkSession, sources: list[str], name: str, build) -> DataFrame:
+    """Write ``build()`` as the Parquet table ``name`` for these input files
+    (once per input), and return the table read back."""
+    path = work_root(spark, "tables", fs.fingerprint(spark, sources), name)
+    if not fs.is_committed(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Run the staged load if it is incomplete and return its tables."""
     wh = warehouse_for(spark, data_dir)
@@ -238,3 +247,76 @@ def approach_rate_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_by_game_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.points_by_game_score(_cleaned(spark, data_dir))
+
+
+# --- match sheets ------------------------------------------------------------------
+
+
+def match_sheets_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per match id, written as a table."""
+    src = table_path(data_dir, "match_sheets")
+    return published(
+        spark, [src], "match_sheets_clean", lambda: sheets.match_sheets_clean(read_match_sheets(spark, data_dir))
+    )
+
+
+def match_sheet_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.match_sheet_conflicts(read_match_sheets(spark, data_dir))
+
+
+def dim_match_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match dimension with sheet facts, written as a table."""
+    wh = loaded_warehouse(spark, data_dir)
+    srcs = [table_path(data_dir, "point_rows"), table_path(data_dir, "match_sheets")]
+    return published(
+        spark,
+        srcs,
+        "dim_match_enriched",
+        lambda: sheets.dim_match_enriched(wh.dim_match(), read_match_sheets(spark, data_dir)),
+    )
+
+
+def aces_by_surface_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    kept = sheets.kept_points_with_id(read_point_rows(spark, data_dir))
+    return sheets.aces_by_surface_year(kept, read_match_sheets(spark, data_dir))
+
+
+def hand_matchup_serve_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    kept = sheets.kept_points_with_id(read_point_rows(spark, data_dir))
+    return sheets.hand_matchup_serve_rates(kept, read_match_sheets(spark, data_dir))
+
+
+def charter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.charter_coverage(read_match_sheets(spark, data_dir), read_point_rows(spark, data_dir))
+
+
+def orphan_points_vs_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.orphan_points_vs_sheets(read_point_rows(spark, data_dir), read_match_sheets(spark, data_dir))
+
+
+# --- data quality --------------------------------------------------------------------
+
+
+def raw_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_schema_validation(read_point_rows(spark, data_dir))
+
+
+def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that cleaning drops, with the reason, written to their own table."""
+    src = table_path(data_dir, "point_rows")
+    return published(
+        spark, [src], "rejected_rows", lambda: quality.rejected_rows(read_point_rows(spark, data_dir))
+    )
+
+
+def duplicate_point_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_point_groups(read_point_rows(spark, data_dir))
+
+
+def match_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.match_id_anomalies(read_point_rows(spark, data_dir))
+
+
+def match_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = loaded_warehouse(spark, data_dir)
+    return quality.match_key_collisions(wh.dim_match(), wh.fact())
