@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import matches, metrics, players, points, quality, sheets
+from courtline.operators import feed, matches, metrics, players, points, quality, sheets, sketches
+from courtline.operators.cleaning import type_raw_points
+from courtline.sources.files import write_csv_single
 from courtline.plans import fs
 from courtline.plans.pipeline import Warehouse, run_load
 from courtline.plans.pipeline import stage_row_counts as _stage_row_counts
@@ -320,3 +322,55 @@ def match_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = loaded_warehouse(spark, data_dir)
     return quality.match_key_collisions(wh.dim_match(), wh.fact())
+
+
+# --- sketches ------------------------------------------------------------------------
+
+
+def approx_distinct_players_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_players_by_year(_cleaned(spark, data_dir))
+
+
+def approx_distinct_matches_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_matches_by_tournament(_cleaned(spark, data_dir))
+
+
+def approx_points_per_match_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_points_per_match_quantiles(matches.match_summary(_cleaned(spark, data_dir)))
+
+
+def approx_first_serve_code_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent first-serve codes from one pass of partition summaries over the fact."""
+    summaries = sketches.first_serve_code_summaries(_fact(spark, data_dir)).checkpoint()
+    total = summaries.agg(F.sum("n")).first()[0] or 0
+    return sketches.heavy_hitters(summaries, int(total))
+
+
+# --- live feed -------------------------------------------------------------------------
+
+
+def feed_vs_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    live = feed.first_messages(read_point_feed(spark, data_dir))
+    return feed.feed_vs_delivery(live, read_point_rows(spark, data_dir))
+
+
+# --- landing and export ----------------------------------------------------------------
+
+
+def raw_typed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw delivery as typed Parquet, every row kept, written as its own table."""
+    src = table_path(data_dir, "point_rows")
+    return published(spark, [src], "raw_typed", lambda: type_raw_points(read_point_rows(spark, data_dir)))
+
+
+REPORT_SCHEMA = "year int, query string, scope string, points long, rate_pct double"
+
+
+def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the yearly report as one CSV file with a header (ordered by year,
+    query, scope) and return the rows read back from that file."""
+    src = table_path(data_dir, "point_rows")
+    path = work_root(spark, "exports", fs.fingerprint(spark, [src]), "yearly_report_csv")
+    report = metrics.yearly_report(_fact(spark, data_dir))
+    write_csv_single(report.coalesce(1).sortWithinPartitions("year", "query", "scope"), path)
+    return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
