@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import feed, matches, metrics, players, points, quality, sheets, sketches
-from courtline.operators.cleaning import type_raw_points
+from courtline.operators.cleaning import clean_points, type_raw_points
+from courtline.operators.star import build_dim_match, build_dim_player, build_fact, fact_in_order
+from courtline.plans import incremental
 from courtline.sources.files import write_csv_single
 from courtline.plans import fs
 from courtline.plans.pipeline import Warehouse, run_load
@@ -102,9 +104,7 @@ def fact_partition_extract(
 ) -> DataFrame:
     """Fact rows of one year and optionally one round group, read by partition."""
     wh = loaded_warehouse(spark, data_dir)
-    from courtline.operators.star import fact_in_order
-
-    return fact_in_order(read_partitions(spark, wh.path("fact"), year, round_group))
+    return fact_in_order(read_partitions(spark, wh.current_path("fact"), year, round_group))
 
 
 # --- yearly report over the fact ---------------------------------------------------
@@ -374,3 +374,94 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     report = metrics.yearly_report(_fact(spark, data_dir))
     write_csv_single(report.coalesce(1).sortWithinPartitions("year", "query", "scope"), path)
     return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
+
+
+# --- corrections and partition maintenance -----------------------------------------
+
+
+def _correction_sources(data_dir: str) -> list[str]:
+    return [table_path(data_dir, "point_rows"), table_path(data_dir, "point_corrections")]
+
+
+def applied_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of deciding corrections (id, point key, action), written as a table."""
+    return published(
+        spark,
+        _correction_sources(data_dir),
+        "applied_corrections",
+        lambda: incremental.decided_corrections(read_point_corrections(spark, data_dir)).select(
+            "correction_id", "match_id", "pt_key", "action"
+        ),
+    )
+
+
+def point_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned points after applying re-delivered rows as updates and deletes,
+    written in one commit next to the log of applied corrections."""
+    applied_corrections(spark, data_dir)
+
+    def build():
+        decided = incremental.decided_corrections(read_point_corrections(spark, data_dir))
+        return clean_points(incremental.apply_corrections(read_point_rows(spark, data_dir), decided))
+
+    return published(spark, _correction_sources(data_dir), "corrected_cleaned", build)
+
+
+def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a copy of the fact in line with the corrected points, rewriting
+    only the partitions whose rows change; dimensions are rebuilt from the
+    corrected points."""
+    wh = loaded_warehouse(spark, data_dir)
+    fp = fs.fingerprint(spark, _correction_sources(data_dir))
+    root = work_root(spark, "refresh", fp)
+    target = f"{root}/fact"
+    if not fs.is_committed(spark, target):
+        from courtline.sources.files import write_partitioned
+
+        write_partitioned(wh.fact(), target, ("year", "round_group"))
+    corrected = point_corrections_merge(spark, data_dir)
+    dim_path = f"{root}/dim_match"
+    if not fs.is_committed(spark, dim_path):
+        build_dim_match(corrected).write.mode("overwrite").parquet(dim_path)
+    if not fs.is_committed(spark, f"{root}/dim_player"):
+        build_dim_player(corrected).write.mode("overwrite").parquet(f"{root}/dim_player")
+    new_fact = build_fact(corrected, spark.read.parquet(dim_path))
+    decided = incremental.decided_corrections(read_point_corrections(spark, data_dir))
+    keys = incremental.touched_match_keys(read_point_rows(spark, data_dir), decided)
+    old_rows = spark.read.parquet(target).join(keys, "match_key", "left_semi")
+    new_rows = new_fact.join(keys, "match_key", "left_semi")
+    parts = incremental.changed_partitions(old_rows, new_rows)
+    table = f"courtline_refresh_{fp}"
+    incremental.register_fact_table(spark, table, target)
+    incremental.refresh_partitions(spark, table, new_fact, parts)
+    spark.catalog.refreshByPath(target)
+    return fact_in_order(spark.read.parquet(target))
+
+
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the fact into fewer, larger files per partition as a new
+    version and switch readers to it at once; report rows and files."""
+    wh = loaded_warehouse(spark, data_dir)
+    before_path = wh.current_path("fact")
+    if before_path != wh.path("fact"):
+        # Already compacted: report the current version without rewriting it again.
+        before_path = wh.path("fact")
+    before = spark.read.parquet(before_path).groupBy("year", "round_group").agg(F.count(F.lit(1)).alias("rows_before"))
+    folder = "fact_compacted_" + fs.fingerprint(spark, [before_path])
+    after_path = wh.path(folder)
+    if not fs.is_committed(spark, after_path):
+        from courtline.sources.files import write_partitioned
+
+        write_partitioned(spark.read.parquet(before_path), after_path, ("year", "round_group"))
+    wh.switch("fact", folder)
+    after = spark.read.parquet(after_path).groupBy("year", "round_group").agg(F.count(F.lit(1)).alias("rows_after"))
+    files = incremental.partition_files(spark, after_path, ("year", "round_group")).select(
+        F.col("year").cast("int").alias("year"), "round_group", F.col("files").alias("files_after")
+    )
+    return before.join(after, ["year", "round_group"], "full").join(files, ["year", "round_group"], "left").select(
+        "year",
+        "round_group",
+        F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"),
+        F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"),
+        F.coalesce("files_after", F.lit(0)).cast("long").alias("files_after"),
+    )

@@ -41,8 +41,22 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where the load writes table ``name``."""
         return f"{self.root}/{name}"
 
+    def _pointer(self, name: str) -> str:
+        return f"{self.root}/_{name}.current"
+
+    def current_path(self, name: str) -> str:
+        """Where readers find table ``name``: the load's folder, or the version
+        a maintenance job (such as compaction) switched readers to."""
+        text = fs.read_text(self.spark, self._pointer(name))
+        return f"{self.root}/{text.strip()}" if text and text.strip() else self.path(name)
+
+    def switch(self, name: str, folder: str) -> None:
+        """Point readers of ``name`` at ``folder`` (below the root) in one small write."""
+        fs.write_text(self.spark, self._pointer(name), folder)
+
     def committed(self, name: str) -> bool:
         return fs.is_committed(self.spark, self.path(name))
 
@@ -50,7 +64,7 @@ class Warehouse:
         """Read a written table; fails when it is missing or was never committed."""
         if not self.committed(name):
             raise FileNotFoundError(f"table {name!r} is missing or incomplete under {self.root}")
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.current_path(name))
 
     def cleaned(self) -> DataFrame:
         return self.read("cleaned").select(*CLEANED_COLUMNS)
@@ -95,6 +109,7 @@ def build_star(wh: Warehouse, stages: tuple[str, ...] = ("dim_match", "dim_playe
         # The join reads the written dimension, whose file size lets Spark
         # decide between broadcasting it and a sort-merge join.
         write_partitioned(build_fact(cleaned, wh.dim_match()), wh.path("fact"), FACT_PARTITION_COLUMNS)
+        wh.switch("fact", "fact")
         wh.record_count("fact_point", wh.read("fact").count())
 
 
