@@ -13,7 +13,7 @@ live AS (
   ) WHERE rn = 1
 )"""
 
-LIVE_POINTS_SQL = f"WITH {LIVE_POINTS_CTE}\nSELECT * FROM live"
+LIVE_POINTS_QUERY = f"WITH {LIVE_POINTS_CTE}\nSELECT * FROM live"
 
 FEED_VS_DELIVERY_RECONCILIATION_SQL = f"""WITH {LIVE_POINTS_CTE},
 d AS (
@@ -41,7 +41,7 @@ STREAM_LATE_EVENTS_QUARANTINE_SQL = """
 SELECT *, CAST(floor((epoch_us(received_at) - epoch_us(event_at)) / 1000000) AS BIGINT) AS lateness_seconds
 FROM point_feed WHERE epoch_us(received_at) - epoch_us(event_at) > 600000000"""
 
-STREAM_POINT_INGEST_SQL = LIVE_POINTS_SQL
+STREAM_POINT_INGEST_SQL = LIVE_POINTS_QUERY
 
 STREAM_YEARLY_COUNTS_SQL = f"""WITH {LIVE_POINTS_CTE}
 SELECT CAST(year(event_at AT TIME ZONE 'UTC') AS INTEGER) AS year, count(*) AS points,
@@ -57,5 +57,5 @@ GROUP BY ALL"""
 STREAM_LIVE_MATCH_STATE_SQL = f"""WITH {LIVE_POINTS_CTE}
 SELECT match_id, count(*) AS points, count(*) FILTER (WHERE pt_winner = 1) AS side1_won,
   count(*) FILTER (WHERE pt_winner = 2) AS side2_won, max(pt) AS last_pt,
-  arg_max(score, pt) AS last_score, arg_max(event_at, pt) AS last_event_at, max(received_at) AS last_received_at
+  arg_max_null(score, pt) AS last_score, arg_max_null(event_at, pt) AS last_event_at, max(received_at) AS last_received_at
 FROM live GROUP BY match_id"""

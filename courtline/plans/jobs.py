@@ -18,6 +18,7 @@ from courtline.operators import feed, matches, metrics, players, points, quality
 from courtline.operators.cleaning import clean_points, type_raw_points
 from courtline.operators.star import build_dim_match, build_dim_player, build_fact, fact_in_order
 from courtline.plans import incremental
+from courtline.streaming import live as streams
 from courtline.sources.files import write_csv_single
 from courtline.plans import fs
 from courtline.plans.pipeline import Warehouse, run_load
@@ -465,3 +466,42 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"),
         F.coalesce("files_after", F.lit(0)).cast("long").alias("files_after"),
     )
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, data_dir: str, table: str, name: str) -> str:
+    return work_root(spark, "streams", fs.fingerprint(spark, [table_path(data_dir, table)]), name)
+
+
+def stream_point_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live points from the feed folder, re-sends dropped; resumable."""
+    root = _stream_root(spark, data_dir, "point_feed", "point_ingest")
+    return streams.ingest_live_points(spark, data_dir, root, "point_feed.parquet")
+
+
+def stream_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, data_dir, "point_feed", "yearly_counts")
+    return streams.yearly_counts_stream(spark, data_dir, root, "point_feed.parquet")
+
+
+def stream_live_match_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, data_dir, "point_feed", "live_match_state")
+    return streams.live_match_state_stream(spark, data_dir, root, "point_feed.parquet")
+
+
+def stream_match_tally_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, data_dir, "point_feed", "match_tally")
+    return streams.match_tally_windowed_stream(spark, data_dir, root, "point_feed.parquet")
+
+
+def stream_late_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, data_dir, "point_feed", "late_events")
+    return streams.late_events_stream(spark, data_dir, root, "point_feed.parquet")
+
+
+def stream_csv_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned points from raw deliveries streamed out of the landing folder; resumable."""
+    root = _stream_root(spark, data_dir, "point_rows", "landing_ingest")
+    return streams.ingest_landing_stream(spark, data_dir, root, "point_rows.parquet")
