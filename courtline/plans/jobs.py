@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import feed, matches, metrics, players, points, quality, sheets, sketches
+from courtline.operators import models
+from courtline.operators import feed, graph, matches, metrics, players, points, quality, sheets, sketches
 from courtline.operators.cleaning import clean_points, type_raw_points
 from courtline.operators.star import build_dim_match, build_dim_player, build_fact, fact_in_order
 from courtline.plans import incremental
@@ -505,3 +506,62 @@ def stream_csv_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned points from raw deliveries streamed out of the landing folder; resumable."""
     root = _stream_root(spark, data_dir, "point_rows", "landing_ingest")
     return streams.ingest_landing_stream(spark, data_dir, root, "point_rows.parquet")
+
+
+# --- graphs --------------------------------------------------------------------------------
+
+
+def player_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.player_graph_components(_cleaned(spark, data_dir))
+
+
+def player_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.player_pagerank(matches.match_outcomes(_cleaned(spark, data_dir)))
+
+
+def player_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.player_elo_ratings(matches.match_outcomes(_cleaned(spark, data_dir)))
+
+
+# --- models --------------------------------------------------------------------------------
+
+
+def point_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on points up to 2024, save the model, score 2025 points and
+    record log loss and AUC next to the model."""
+    import json
+
+    cleaned = _cleaned(spark, data_dir)
+    root = work_root(spark, "models", fs.fingerprint(spark, [table_path(data_dir, "point_rows")]), "point_winner")
+    model_path = f"{root}/model"
+    if fs.exists(spark, f"{model_path}/metadata"):
+        from pyspark.ml import PipelineModel
+
+        model = PipelineModel.load(model_path)
+    else:
+        model = models.train_point_winner(cleaned)
+        model.write().overwrite().save(model_path)
+    scored_path = f"{root}/scored"
+    if not fs.is_committed(spark, scored_path):
+        models.score_points(model, cleaned).select(
+            *models.MATCH_COLUMNS, "point_id", "p_server_win", "label"
+        ).write.mode("overwrite").parquet(scored_path)
+    scored = spark.read.parquet(scored_path)
+    metrics_path = f"{root}/metrics.json"
+    if not fs.exists(spark, metrics_path):
+        report = models.log_loss_and_auc(scored, models.train_share(cleaned))
+        fs.write_text(spark, metrics_path, json.dumps(report, sort_keys=True))
+    return models.scored_output(scored)
+
+
+def point_winner_model_metrics(spark: SparkSession, data_dir: str) -> dict:
+    """The recorded evaluation of :func:`point_winner_model` (runs it if needed)."""
+    import json
+
+    point_winner_model(spark, data_dir)
+    root = work_root(spark, "models", fs.fingerprint(spark, [table_path(data_dir, "point_rows")]), "point_winner")
+    return json.loads(fs.read_text(spark, f"{root}/metrics.json"))
+
+
+def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.player_style_clusters(_cleaned(spark, data_dir))
