@@ -19,8 +19,6 @@ LATE_ROUND = "Late Round"
 EARLY_ROUND = "Early Round"
 ROUND_GROUPS = (LATE_ROUND, EARLY_ROUND)
 
-# A base-10 integer, optionally signed, with surrounding white space allowed.
-_INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 _DATE_TEXT = r"^[0-9]{8}$"
 
 
@@ -30,12 +28,14 @@ def ci(c: str | Column) -> Column:
 
 
 def parse_int(c: str | Column) -> Column:
-    """Text to int: a base-10 integer in the 32-bit range after trimming, else NULL.
+    """Text to int: a base-10 integer in the 32-bit range after trimming white
+    space, else NULL. Values such as ``'bad'``, ``'12a'`` or ``'1.0'`` become
+    NULL instead of failing the job.
 
-    Values such as ``'bad'`` or ``'12a'`` become NULL instead of failing the job.
+    Spark's ``try_cast`` implements exactly this rule natively (no regular
+    expression per value).
     """
-    digits = F.regexp_extract(ci(c), _INT_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return ci(c).try_cast("int")
 
 
 def parse_yyyymmdd(c: str | Column) -> Column:

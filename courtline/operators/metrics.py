@@ -94,16 +94,23 @@ def year_group_counters(
 
 def year_counters(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Counters per year over all rounds, plus per-group copies prefixed
-    ``late_`` and ``early_``; one row per requested year."""
-    c = year_group_counters(fact, years)
-    names = [n for n in c.columns if n not in ("year", "round_group")]
+    ``late_`` and ``early_``; one row per requested year, from a single
+    aggregation."""
+    counters = fact_counters()
     late = F.col("round_group") == F.lit(LATE_ROUND)
     early = F.col("round_group") == F.lit(EARLY_ROUND)
-    return c.groupBy("year").agg(
-        *[F.sum(n).cast("long").alias(n) for n in names],
-        *[F.sum(F.when(late, F.col(n)).otherwise(0)).cast("long").alias(f"late_{n}") for n in names],
-        *[F.sum(F.when(early, F.col(n)).otherwise(0)).cast("long").alias(f"early_{n}") for n in names],
+    tests: dict[str, Column] = {}
+    for n, c in counters.items():
+        tests[n] = c
+        tests[f"late_{n}"] = late & c
+        tests[f"early_{n}"] = early & c
+    names = list(tests)
+    flags = [F.when(c, 1).otherwise(0).alias(n) for n, c in tests.items()]
+    rows = fact.where(F.col("year").isin([int(y) for y in years])).select(F.col("year").cast("int").alias("year"), *flags)
+    zeros = fact.sparkSession.createDataFrame([(int(y),) for y in years], "year int").select(
+        "year", *[F.lit(0).alias(n) for n in names]
     )
+    return rows.unionByName(zeros).groupBy("year").agg(*[F.sum(n).cast("long").alias(n) for n in names])
 
 
 def points_per_year(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:

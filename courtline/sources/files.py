@@ -41,6 +41,21 @@ def read_delivery_text_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Spread a scan over the cluster when its input splits are too few.
+
+    A large table arrives in many splits and is returned unchanged; a file with
+    a single row group would otherwise run all per-row work (parsing, partial
+    aggregation) in one task, so it is round-robin repartitioned to the
+    session's parallelism first. Filters and column pruning still reach the
+    scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < max(1, int(target * min_share)):
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Parquet scan with the stored schema."""
     return spark.read.parquet(path)
