@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from courtline.functions.literals import literal_rows
 from courtline.functions.parsing import EARLY_ROUND, LATE_ROUND, ROUND_GROUPS, parse_int, safe_rate
 from courtline.functions.rally import (
     approach_won_server,
@@ -68,7 +69,7 @@ def fact_counters() -> dict[str, Column]:
 
 
 def _grid(spark, years: Sequence[int], groups: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame([(int(y), g) for y in years for g in groups], "year int, round_group string")
+    return literal_rows(spark, [(int(y), g) for y in years for g in groups], "year int, round_group string")
 
 
 def year_group_counters(
@@ -107,7 +108,7 @@ def year_counters(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataF
     names = list(tests)
     flags = [F.when(c, 1).otherwise(0).alias(n) for n, c in tests.items()]
     rows = fact.where(F.col("year").isin([int(y) for y in years])).select(F.col("year").cast("int").alias("year"), *flags)
-    zeros = fact.sparkSession.createDataFrame([(int(y),) for y in years], "year int").select(
+    zeros = literal_rows(fact.sparkSession, [(int(y),) for y in years], "year int").select(
         "year", *[F.lit(0).alias(n) for n in names]
     )
     return rows.unionByName(zeros).groupBy("year").agg(*[F.sum(n).cast("long").alias(n) for n in names])
@@ -241,7 +242,7 @@ def raw_counts(raw: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame
     rows = raw.where(in_years).select(
         F.substring(mid, 1, 4).cast("int").alias("year"), *[F.when(c, 1).otherwise(0).alias(n) for n, c in flags.items()]
     )
-    zeros = raw.sparkSession.createDataFrame([(int(y),) for y in years], "year int").select(
+    zeros = literal_rows(raw.sparkSession, [(int(y),) for y in years], "year int").select(
         "year", *[F.lit(0).alias(n) for n in flags]
     )
     per_year = rows.unionByName(zeros).groupBy("year").agg(*[F.sum(n).cast("long").alias(n) for n in flags])

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.literals import literal_rows
 from courtline.operators.cleaning import clean_points
 from courtline.operators.star import build_dim_match, build_dim_player, build_fact, fact_in_order
 from courtline.plans import fs
@@ -140,7 +141,7 @@ def stage_row_counts(wh: Warehouse) -> DataFrame:
     missing = [s for s in order if s not in counts]
     if missing:
         raise RuntimeError(f"stage counts missing for {missing}; run the load first")
-    return wh.spark.createDataFrame([(s, counts[s]) for s in order], "stage string, row_count long")
+    return literal_rows(wh.spark, [(s, counts[s]) for s in order], "stage string, row_count long")
 
 
 def fact_row_count_check(wh: Warehouse) -> DataFrame:
