@@ -9,6 +9,7 @@ for a NULL code, so they can be summed or used in ``count_if`` directly.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -47,14 +48,16 @@ def sv_attempt(code: str | Column) -> Column:
     return _false_if_null(F.substring(ci(code), 2, 1) == F.lit(APPROACH_MARK))
 
 
+def contains_any(code: str | Column, letters: Sequence[str]) -> Column:
+    """The code contains at least one of ``letters`` (literal, case-sensitive)."""
+    return _false_if_null(ci(code).rlike("[" + "".join(re.escape(c) for c in letters) + "]"))
+
+
 def sv_success(code: str | Column, volley_shots: Sequence[str] = VOLLEY_SHOTS) -> Column:
     """An attempt whose own code also holds a volley or overhead letter.
 
     The point's winner is not consulted."""
-    has_volley = F.lit(False)
-    for letter in volley_shots:
-        has_volley = has_volley | _false_if_null(ci(code).contains(letter))
-    return sv_attempt(code) & has_volley
+    return sv_attempt(code) & contains_any(code, volley_shots)
 
 
 def sv_attempt_point(first: str | Column = "rally_1st_serve", second: str | Column = "rally_2nd_serve") -> Column:

@@ -48,24 +48,51 @@ REPORT_ENTRIES = (
 )
 
 
-def fact_counters() -> dict[str, Column]:
-    """Per-row tests over the fact that the yearly reports count."""
-    converted = is_break_point() & F.coalesce(
+def break_converted() -> Column:
+    """A break point won by the returner (a NULL winner does not count)."""
+    return is_break_point() & F.coalesce(
         F.col("point_winner_id").isNotNull() & (F.col("point_winner_id") != F.col("server_id")), F.lit(False)
     )
-    return {
-        "points": F.lit(True),
-        "aces": is_ace(),
-        "sv_attempts": sv_attempt_point(),
-        "sv_successes": sv_success_point(),
-        "second_serves": is_second_serve(),
-        "second_serve_errors": second_serve_error(),
-        "approaches": is_approach(),
-        "approach_won_side1": approach_won_side1(),
-        "approach_won_server": approach_won_server(),
-        "break_points": is_break_point(),
-        "breaks_converted": converted,
+
+
+# Counters the yearly report and the reconciliation read.
+REPORT_COUNTERS = (
+    "points",
+    "aces",
+    "sv_attempts",
+    "sv_successes",
+    "second_serves",
+    "second_serve_errors",
+    "approaches",
+    "approach_won_side1",
+)
+
+
+_COUNTER_CACHE: dict[str, Column] = {}
+
+
+def fact_counters(names: Sequence[str] | None = None) -> dict[str, Column]:
+    """Per-row tests over the fact that the yearly reports count (all, or the
+    named ones). Column expressions are unresolved and reusable, so each is
+    built once per process."""
+    builders = {
+        "points": lambda: F.lit(True),
+        "aces": is_ace,
+        "sv_attempts": sv_attempt_point,
+        "sv_successes": sv_success_point,
+        "second_serves": is_second_serve,
+        "second_serve_errors": second_serve_error,
+        "approaches": is_approach,
+        "approach_won_side1": approach_won_side1,
+        "approach_won_server": approach_won_server,
+        "break_points": is_break_point,
+        "breaks_converted": break_converted,
     }
+    wanted = list(names or builders)
+    for n in wanted:
+        if n not in _COUNTER_CACHE:
+            _COUNTER_CACHE[n] = builders[n]()
+    return {n: _COUNTER_CACHE[n] for n in wanted}
 
 
 def _grid(spark, years: Sequence[int], groups: Sequence[str]) -> DataFrame:
@@ -73,11 +100,15 @@ def _grid(spark, years: Sequence[int], groups: Sequence[str]) -> DataFrame:
 
 
 def year_group_counters(
-    fact: DataFrame, years: Sequence[int] = REPORT_YEARS, groups: Sequence[str] = ROUND_GROUPS
+    fact: DataFrame,
+    years: Sequence[int] = REPORT_YEARS,
+    groups: Sequence[str] = ROUND_GROUPS,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """(year, round_group) -> every counter of :func:`fact_counters`, one row for
-    each requested year and group, zeros included."""
-    counters = fact_counters()
+    """(year, round_group) -> the requested counters of :func:`fact_counters`,
+    one row for each requested year and group, zeros included. Each row's
+    tests are evaluated once, as 0/1 flags."""
+    counters = fact_counters(names)
     flags = fact.where(F.col("year").isin([int(y) for y in years])).select(
         F.col("year").cast("int").alias("year"),
         "round_group",
@@ -93,41 +124,37 @@ def year_group_counters(
     )
 
 
-def year_counters(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+def year_counters(
+    fact: DataFrame, years: Sequence[int] = REPORT_YEARS, names: Sequence[str] | None = None
+) -> DataFrame:
     """Counters per year over all rounds, plus per-group copies prefixed
-    ``late_`` and ``early_``; one row per requested year, from a single
-    aggregation."""
-    counters = fact_counters()
+    ``late_`` and ``early_``; one row per requested year. The second
+    aggregation runs over at most two rows per year."""
+    c = year_group_counters(fact, years, names=names)
+    counted = [n for n in c.columns if n not in ("year", "round_group")]
     late = F.col("round_group") == F.lit(LATE_ROUND)
     early = F.col("round_group") == F.lit(EARLY_ROUND)
-    tests: dict[str, Column] = {}
-    for n, c in counters.items():
-        tests[n] = c
-        tests[f"late_{n}"] = late & c
-        tests[f"early_{n}"] = early & c
-    names = list(tests)
-    flags = [F.when(c, 1).otherwise(0).alias(n) for n, c in tests.items()]
-    rows = fact.where(F.col("year").isin([int(y) for y in years])).select(F.col("year").cast("int").alias("year"), *flags)
-    zeros = literal_rows(fact.sparkSession, [(int(y),) for y in years], "year int").select(
-        "year", *[F.lit(0).alias(n) for n in names]
+    return c.groupBy("year").agg(
+        *[F.sum(n).cast("long").alias(n) for n in counted],
+        *[F.sum(F.when(late, F.col(n)).otherwise(0)).cast("long").alias(f"late_{n}") for n in counted],
+        *[F.sum(F.when(early, F.col(n)).otherwise(0)).cast("long").alias(f"early_{n}") for n in counted],
     )
-    return rows.unionByName(zeros).groupBy("year").agg(*[F.sum(n).cast("long").alias(n) for n in names])
 
 
 def points_per_year(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Fact rows per year over all rounds."""
-    return year_counters(fact, years).select("year", "points")
+    return year_counters(fact, years, ["points"]).select("year", "points")
 
 
 def aces_per_year(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Fact rows per year whose first-serve code holds the winner mark."""
-    return year_counters(fact, years).select("year", "aces")
+    return year_counters(fact, years, ["aces"]).select("year", "aces")
 
 
 def late_round_points_per_year(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Late-round fact rows per year. The round scope is a partition filter."""
     scoped = fact.where(F.col("round_group") == F.lit(LATE_ROUND))
-    return year_counters(scoped, years).select("year", "points")
+    return year_counters(scoped, years, ["points"]).select("year", "points")
 
 
 def _rate(df: DataFrame, num: str, den: str) -> DataFrame:
@@ -142,28 +169,34 @@ def _rate(df: DataFrame, num: str, den: str) -> DataFrame:
 
 def serve_volley_rate_per_year(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Serve-and-volley successes over attempts per year, all rounds."""
-    return _rate(year_counters(fact, years), "sv_successes", "sv_attempts")
+    return _rate(year_counters(fact, years, ["sv_successes", "sv_attempts"]), "sv_successes", "sv_attempts")
 
 
 def second_serve_error_rate_late(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Late-round second-serve unforced errors over second serves per year."""
     scoped = fact.where(F.col("round_group") == F.lit(LATE_ROUND))
-    return _rate(year_counters(scoped, years), "second_serve_errors", "second_serves")
+    return _rate(
+        year_counters(scoped, years, ["second_serve_errors", "second_serves"]), "second_serve_errors", "second_serves"
+    )
 
 
 def approach_rate_by_round_group(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Approaches won by side 1 over approaches, per year and round group."""
-    return _rate(year_group_counters(fact, years), "approach_won_side1", "approaches")
+    return _rate(
+        year_group_counters(fact, years, names=["approach_won_side1", "approaches"]), "approach_won_side1", "approaches"
+    )
 
 
 def approach_rate_server_wins(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Approaches won by the server over approaches, per year and round group."""
-    return _rate(year_group_counters(fact, years), "approach_won_server", "approaches")
+    return _rate(
+        year_group_counters(fact, years, names=["approach_won_server", "approaches"]), "approach_won_server", "approaches"
+    )
 
 
 def break_points_by_year(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Break points faced and converted per year and round group."""
-    c = year_group_counters(fact, years)
+    c = year_group_counters(fact, years, names=["break_points", "breaks_converted"])
     return c.select(
         "year",
         "round_group",
@@ -193,7 +226,7 @@ def yearly_report(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataF
     ``points`` is the count for Q1-Q3 and the denominator for Q4-Q6;
     ``rate_pct`` is NULL for counts and for a zero denominator.
     """
-    per_year = year_counters(fact, years)
+    per_year = year_counters(fact, years, REPORT_COUNTERS)
     null = F.lit(None).cast("double")
     entries = [
         ("Q1", ALL_ROUNDS, F.col("points"), null),
@@ -209,7 +242,7 @@ def yearly_report(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataF
 
 def curated_counts(fact: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """The fact-side count of each report entry, numerators for the rates."""
-    per_year = year_counters(fact, years)
+    per_year = year_counters(fact, years, REPORT_COUNTERS)
     entries = [
         ("Q1", ALL_ROUNDS, F.col("points"), None),
         ("Q2", ALL_ROUNDS, F.col("aces"), None),

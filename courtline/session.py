@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Python call-site capture for error messages costs several JVM round
+    # trips per Column call; job plans are built from many of them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _LOCK = threading.Lock()
