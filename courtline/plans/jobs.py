@@ -109,6 +109,11 @@ def fact_partition_extract(
     return fact_in_order(read_partitions(spark, wh.current_path("fact"), year, round_group))
 
 
+def limit_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the fact is readable: at most one arbitrary fact row."""
+    return loaded_warehouse(spark, data_dir).fact().limit(1)
+
+
 # --- yearly report over the fact ---------------------------------------------------
 
 

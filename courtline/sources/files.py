@@ -26,6 +26,7 @@ def read_delivery_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
         .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -37,6 +38,7 @@ def read_delivery_text_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("enforceSchema", True)
         .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
 
