@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import models
+from courtline.operators import models, serving
 from courtline.operators import feed, graph, matches, metrics, players, points, quality, sheets, sketches
 from courtline.operators.cleaning import clean_points, type_raw_points
 from courtline.operators.star import build_dim_match, build_dim_player, build_fact, fact_in_order
@@ -570,3 +570,18 @@ def point_winner_model_metrics(spark: SparkSession, data_dir: str) -> dict:
 
 def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.player_style_clusters(_cleaned(spark, data_dir))
+
+
+# --- serving and rally length ----------------------------------------------------------
+
+
+def serve_direction_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.serve_direction_by_year(_fact(spark, data_dir))
+
+
+def first_serve_stats_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.first_serve_stats_by_player(_cleaned(spark, data_dir))
+
+
+def rally_length_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.rally_length_by_year(_fact(spark, data_dir))

@@ -13,6 +13,7 @@ from courtline.operators import (
     players_sql,
     points_sql,
     quality_sql,
+    serving_sql,
     sheets_sql,
     star_sql,
 )
@@ -79,6 +80,9 @@ CASES = {
     "stream_match_tally_windowed": feed_sql.STREAM_MATCH_TALLY_WINDOWED_SQL,
     "stream_late_events_quarantine": feed_sql.STREAM_LATE_EVENTS_QUARANTINE_SQL,
     "stream_csv_drop_ingest": cleaning_sql.RAW_INGESTION_SQL,
+    "serve_direction_by_year": serving_sql.SERVE_DIRECTION_BY_YEAR_SQL,
+    "first_serve_stats_by_player": serving_sql.FIRST_SERVE_STATS_BY_PLAYER_SQL,
+    "rally_length_by_year": serving_sql.RALLY_LENGTH_BY_YEAR_SQL,
 }
 
 
