@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.session import checkpoint_dir
+from courtline.session import checkpoint_dir, ship_code
 
 ELO_START = 1500.0
 ELO_K = 32.0
@@ -153,6 +153,7 @@ def player_elo_ratings(outcomes: DataFrame) -> DataFrame:
     never influence each other, so the matches are grouped by connected group
     of the win graph and each group is replayed on its own, in parallel.
     """
+    ship_code(outcomes.sparkSession)
     decided = outcomes.where(F.col("winner").isNotNull()).select(*ORDER, "winner", "loser")
     links = decided.select(F.col("winner").alias("src"), F.col("loser").alias("dst"))
     links = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()

@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from courtline.functions.rally import is_ace
 from courtline.operators.joins import join_null_safe
 from courtline.schemas import MATCH_COLUMNS
+from courtline.session import ship_code
 
 M = list(MATCH_COLUMNS)
 MATCH_DDL = "date date, tournament string, round string, player1_name string, player2_name string"
@@ -137,6 +138,7 @@ def longest_point_streaks(cleaned: DataFrame, block_size: int = POINT_BLOCK) ->
     (runs touching each edge, longest inside) and the summaries of one match,
     a few rows each, are stitched in order.
     """
+    ship_code(cleaned.sparkSession)
     per_point = (
         cleaned.where(F.col("point_id").isNotNull() & F.col("pt_winner").isin(1, 2))
         .groupBy(*M, "point_id")

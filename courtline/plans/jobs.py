@@ -440,7 +440,7 @@ def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = incremental.changed_partitions(old_rows, new_rows)
     table = f"courtline_refresh_{fp}"
     incremental.register_fact_table(spark, table, target)
-    incremental.refresh_partitions(spark, table, new_fact, parts)
+    incremental.refresh_partitions(spark, table, target, new_fact, parts)
     spark.catalog.refreshByPath(target)
     return fact_in_order(spark.read.parquet(target))
 

@@ -8,8 +8,10 @@ temporary folder, as in tests and single-machine runs.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import threading
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +78,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, *parts: str) -> str:
     """A folder below the checkpoint folder for tables the jobs write."""
     return "/".join([checkpoint_dir(spark), "courtline", *parts])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run pandas functions inside tasks pickle them by reference to
+    this package, so executors must be able to import it. When the package is
+    not installed on the cluster, a zip of it is added to the session once
+    (``SparkContext.addPyFile``), which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    with _LOCK:
+        if key in _SHIPPED:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        root = os.path.dirname(package_dir)
+        archive = os.path.join(tempfile.mkdtemp(prefix="courtline-code-"), "courtline.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _dirs, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, root))
+        sc.addPyFile(archive)
+        _SHIPPED.add(key)

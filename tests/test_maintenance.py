@@ -49,14 +49,15 @@ def test_refresh_keeps_files_of_unchanged_partitions(spark, sf0001, tmp_path):
     new_fact = wh.fact().where(~((F.col("year") == 2023) & (F.col("round_group") == "Late Round")))
     table = "refresh_test_fact"
     incremental.register_fact_table(spark, table, target)
-    incremental.refresh_partitions(spark, table, new_fact, [(2023, "Late Round")])
+    incremental.refresh_partitions(spark, table, target, new_fact, [(2023, "Late Round"), (2022, "Early Round")])
     spark.catalog.refreshByPath(target)
     after = _files_by_partition(spark, target)
     for part, files in before.items():
-        if part != "year=2023/round_group=Late Round":
+        if part not in ("year=2023/round_group=Late Round", "year=2022/round_group=Early Round"):
             assert after.get(part) == files
     assert spark.read.parquet(target).where("year = 2023 AND round_group = 'Late Round'").count() == 0
     assert spark.read.parquet(target).count() == new_fact.count()
+    assert after["year=2022/round_group=Early Round"] != before["year=2022/round_group=Early Round"]
 
 
 def test_corrections_are_idempotent(spark, odd_dir):
