@@ -11,21 +11,33 @@ the same input reuse them and a changed input gets a fresh load.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import models, serving
-from courtline.operators import feed, graph, matches, metrics, players, points, quality, sheets, sketches
+from courtline.operators import (
+    feed,
+    graph,
+    matches,
+    metrics,
+    models,
+    players,
+    points,
+    quality,
+    serving,
+    sheets,
+    sketches,
+)
 from courtline.operators.cleaning import clean_points, type_raw_points
 from courtline.operators.star import build_dim_match, build_dim_player, build_fact, fact_in_order
-from courtline.plans import incremental
-from courtline.streaming import live as streams
-from courtline.sources.files import write_csv_single
-from courtline.plans import fs
+from courtline.plans import fs, incremental
 from courtline.plans.pipeline import Warehouse, run_load
 from courtline.plans.pipeline import stage_row_counts as _stage_row_counts
 from courtline.session import work_root
-from courtline.sources.files import read_partitions, spread
+from courtline.sources.files import read_partitions, spread, write_csv_single, write_partitioned
+from courtline.streaming import live as streams
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -423,8 +435,6 @@ def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_root(spark, "refresh", fp)
     target = f"{root}/fact"
     if not fs.is_committed(spark, target):
-        from courtline.sources.files import write_partitioned
-
         write_partitioned(wh.fact(), target, ("year", "round_group"))
     corrected = point_corrections_merge(spark, data_dir)
     dim_path = f"{root}/dim_match"
@@ -457,8 +467,6 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = "fact_compacted_" + fs.fingerprint(spark, [before_path])
     after_path = wh.path(folder)
     if not fs.is_committed(spark, after_path):
-        from courtline.sources.files import write_partitioned
-
         write_partitioned(spark.read.parquet(before_path), after_path, ("year", "round_group"))
     wh.switch("fact", folder)
     after = spark.read.parquet(after_path).groupBy("year", "round_group").agg(F.count(F.lit(1)).alias("rows_after"))
@@ -534,14 +542,10 @@ def player_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on points up to 2024, save the model, score 2025 points and
     record log loss and AUC next to the model."""
-    import json
-
     cleaned = _cleaned(spark, data_dir)
     root = work_root(spark, "models", fs.fingerprint(spark, [table_path(data_dir, "point_rows")]), "point_winner")
     model_path = f"{root}/model"
     if fs.exists(spark, f"{model_path}/metadata"):
-        from pyspark.ml import PipelineModel
-
         model = PipelineModel.load(model_path)
     else:
         model = models.train_point_winner(cleaned)
@@ -561,8 +565,6 @@ def point_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_winner_model_metrics(spark: SparkSession, data_dir: str) -> dict:
     """The recorded evaluation of :func:`point_winner_model` (runs it if needed)."""
-    import json
-
     point_winner_model(spark, data_dir)
     root = work_root(spark, "models", fs.fingerprint(spark, [table_path(data_dir, "point_rows")]), "point_winner")
     return json.loads(fs.read_text(spark, f"{root}/metrics.json"))
