@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.literals import literal_rows
 from courtline.operators.cleaning import clean_points
+from courtline.operators.quality import check_raw_columns
 from courtline.operators.star import build_dim_match, build_dim_player, build_fact, fact_in_order
 from courtline.plans import fs
 from courtline.schemas import CLEANED_COLUMNS, DIM_MATCH_COLUMNS, DIM_PLAYER_COLUMNS, FACT_PARTITION_COLUMNS
@@ -91,7 +92,9 @@ class Warehouse:
 
 def ingest(wh: Warehouse, raw: DataFrame) -> None:
     """Clean the raw delivery and write the cleaned points, replacing the table;
-    record raw and cleaned row counts."""
+    record raw and cleaned row counts. A delivery whose columns are not the
+    fixed 14-column schema is refused before anything is written."""
+    check_raw_columns(raw)
     write_table(clean_points(raw), wh.path("cleaned"))
     wh.record_count("raw", raw.count())
     wh.record_count("cleaned", wh.read("cleaned").count())

@@ -43,3 +43,15 @@ def test_missing_fact_fails(spark, tmp_path):
     except FileNotFoundError:
         return
     raise AssertionError("reading a missing fact must fail")
+
+
+def test_delivery_with_other_columns_is_refused(spark, sf0001, tmp_path):
+    import pytest
+
+    from courtline.operators.quality import SchemaMismatch
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    raw = read_point_rows(spark, sf0001).withColumnRenamed("notes", "remarks")
+    with pytest.raises(SchemaMismatch):
+        ingest(wh, raw)
+    assert not wh.committed("cleaned")
