@@ -50,3 +50,30 @@ def test_raw_year_prefix_is_pushed(spark, sf0001):
 def test_report_jobs_stay_in_the_jvm(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_fact_join_splits_the_hot_match(spark, data_root):
+    """With broadcast off and skew thresholds scaled down to these tables, the
+    fact join runs as a sort-merge join whose skewed partitions are split."""
+    from courtline.operators.star import build_fact
+
+    wh = jobs.loaded_warehouse(spark, f"{data_root}/sf0.01")
+    scaled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    saved = {k: spark.conf.get(k, None) for k in scaled}
+    try:
+        for k, v in scaled.items():
+            spark.conf.set(k, v)
+        plan = _plan(build_fact(wh.cleaned(), wh.dim_match()).select("match_key", "point_id"))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
