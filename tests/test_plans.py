@@ -57,13 +57,14 @@ def test_fact_join_splits_the_hot_match(spark, data_root):
     fact join runs as a sort-merge join whose skewed partitions are split."""
     from courtline.operators.star import build_fact
 
-    wh = jobs.loaded_warehouse(spark, f"{data_root}/sf0.01")
+    wh = jobs.loaded_warehouse(spark, f"{data_root}/sf0.1")
     scaled = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.shuffle.partitions": "32",
     }
     saved = {k: spark.conf.get(k, None) for k in scaled}
     try:
