@@ -36,7 +36,7 @@ from courtline.plans import fs, incremental
 from courtline.plans.pipeline import Warehouse, run_load
 from courtline.plans.pipeline import stage_row_counts as _stage_row_counts
 from courtline.session import work_root
-from courtline.sources.files import read_partitions, spread, write_csv_single, write_partitioned
+from courtline.sources.files import read_partitions, write_csv_single, write_partitioned
 from courtline.streaming import live as streams
 
 
@@ -46,7 +46,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_point_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw delivery, every column as text."""
-    return spread(spark.read.parquet(table_path(data_dir, "point_rows")))
+    return spark.read.parquet(table_path(data_dir, "point_rows"))
 
 
 def read_match_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from courtline.operators.quality import check_raw_columns
 from courtline.operators.star import build_dim_match, build_dim_player, build_fact, fact_in_order
 from courtline.plans import fs
 from courtline.schemas import CLEANED_COLUMNS, DIM_MATCH_COLUMNS, DIM_PLAYER_COLUMNS, FACT_PARTITION_COLUMNS
-from courtline.sources.files import write_partitioned, write_table
+from courtline.sources.files import spread, write_partitioned, write_table
 
 STAGES = ("cleaned", "dim_match", "dim_player", "fact")
 _LOCKS: dict[str, threading.Lock] = {}
@@ -95,7 +95,8 @@ def ingest(wh: Warehouse, raw: DataFrame) -> None:
     record raw and cleaned row counts. A delivery whose columns are not the
     fixed 14-column schema is refused before anything is written."""
     check_raw_columns(raw)
-    write_table(clean_points(raw), wh.path("cleaned"))
+    # Cleaning hashes every row on all 16 columns; spread a poorly split input first.
+    write_table(clean_points(spread(raw)), wh.path("cleaned"))
     wh.record_count("raw", raw.count())
     wh.record_count("cleaned", wh.read("cleaned").count())
 
