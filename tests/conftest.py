@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         app_name="courtline-tests",
         master="local[4]",
         shuffle_partitions=8,
-        extra_conf={"spark.checkpoint.dir": str(scratch)},
+        # Full metadata strings in plan text, so plan tests can read whole filters.
+        extra_conf={"spark.checkpoint.dir": str(scratch), "spark.sql.maxMetadataStringLength": "10000"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -23,9 +23,8 @@ def _plan(df) -> str:
 )
 def test_scoped_jobs_prune_partitions(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
-    # Spark abbreviates long metadata strings, so the value may end in "...".
-    segments = re.findall(r"PartitionFilters: \[([^\]]*)", plan)
-    assert any("round_group" in s and "= Late" in s for s in segments), plan
+    segments = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert any("round_group" in s and "= Late Round" in s for s in segments), plan
 
 
 def test_report_scans_fact_once_without_python(spark, sf0001):
