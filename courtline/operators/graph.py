@@ -126,21 +126,22 @@ def player_pagerank(outcomes: DataFrame) -> DataFrame:
 ORDER = ["date", "tournament", "round", "player1_name", "player2_name"]
 
 
-def _replay_elo(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one group of matches in order; ratings start at ELO_START."""
-    pdf = pdf.sort_values(ORDER, na_position="first", kind="stable")
+def _replay_elo(batches):
+    """Fold matches arriving in replay order (one partition, sorted) into
+    ratings; memory holds one rating per player, not the matches."""
     rating: dict[str, float] = {}
     played: dict[str, int] = {}
-    for w, l in zip(pdf["winner"].to_numpy(), pdf["loser"].to_numpy()):
-        rw = rating.get(w, ELO_START)
-        rl = rating.get(l, ELO_START)
-        expected = 1.0 / (1.0 + 10.0 ** ((rl - rw) / ELO_SCALE))
-        gain = ELO_K * (1.0 - expected)
-        rating[w] = rw + gain
-        rating[l] = rl - gain
-        played[w] = played.get(w, 0) + 1
-        played[l] = played.get(l, 0) + 1
-    return pd.DataFrame(
+    for pdf in batches:
+        for w, l in zip(pdf["winner"].to_numpy(), pdf["loser"].to_numpy()):
+            rw = rating.get(w, ELO_START)
+            rl = rating.get(l, ELO_START)
+            expected = 1.0 / (1.0 + 10.0 ** ((rl - rw) / ELO_SCALE))
+            gain = ELO_K * (1.0 - expected)
+            rating[w] = rw + gain
+            rating[l] = rl - gain
+            played[w] = played.get(w, 0) + 1
+            played[l] = played.get(l, 0) + 1
+    yield pd.DataFrame(
         {"player": list(rating), "rating": list(rating.values()), "matches": [played[p] for p in rating]}
     )
 
@@ -150,8 +151,11 @@ def player_elo_ratings(outcomes: DataFrame) -> DataFrame:
 
     Elo is a sequential fold: each match needs both players' ratings after all
     their earlier matches. Players who never meet, directly or through others,
-    never influence each other, so the matches are grouped by connected group
-    of the win graph and each group is replayed on its own, in parallel.
+    never influence each other, so matches are partitioned by connected group
+    of the win graph, sorted inside each partition by group and replay order
+    (an external sort that spills), and folded as a stream of Arrow batches.
+    Groups replay in parallel; one group is one ordered pass whose memory is
+    its players' ratings.
     """
     ship_code(outcomes.sparkSession)
     decided = outcomes.where(F.col("winner").isNotNull()).select(*ORDER, "winner", "loser")
@@ -159,6 +163,5 @@ def player_elo_ratings(outcomes: DataFrame) -> DataFrame:
     links = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     comp = connected_components(links)
     grouped = decided.join(comp.select(F.col("node").alias("winner"), "component"), "winner")
-    return grouped.groupBy("component").applyInPandas(
-        _replay_elo, "player string, rating double, matches long"
-    )
+    ordered = grouped.repartition("component").sortWithinPartitions("component", *ORDER)
+    return ordered.select("winner", "loser").mapInPandas(_replay_elo, "player string, rating double, matches long")
