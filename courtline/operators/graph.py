@@ -78,10 +78,20 @@ def win_edges(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
+def pagerank(
+    edges: DataFrame,
+    damping: float = DAMPING,
+    tol: float = 1e-10,
+    max_rounds: int = 300,
+    checkpoint_every: int = 5,
+) -> DataFrame:
     """PageRank with uniform teleport; nodes without out-edges spread their
     rank evenly over all nodes. Stops when the L1 change of a round is under
-    ``tol``."""
+    ``tol``.
+
+    Each round's ranks are cached and read by the round's one statistics job;
+    every ``checkpoint_every`` rounds they are checkpointed to the shared
+    folder, so a lost executor recomputes at most that many rounds."""
     edges = _checkpointed(edges)
     nodes = _checkpointed(
         edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
@@ -95,6 +105,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max
     dangling_nodes = _checkpointed(nodes.join(out.withColumnRenamed("src", "node"), "node", "left_anti"))
     ranks = _checkpointed(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.join(dangling_nodes, "node").agg(F.sum("rank")).first()[0] or 0.0
+    rounds = 0
     for _ in range(max_rounds):
         incoming = share.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("incoming")
@@ -103,7 +114,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max
         new = nodes.join(incoming, "node", "left").select(
             "node", (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank")
         )
-        new = _checkpointed(new)
+        rounds += 1
+        new = _checkpointed(new) if rounds % checkpoint_every == 0 else new.persist()
         stats = (
             new.join(ranks.withColumnRenamed("rank", "old"), "node")
             .join(dangling_nodes.withColumn("is_dangling", F.lit(True)), "node", "left")
@@ -113,6 +125,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max
             )
             .first()
         )
+        if ranks.is_cached:
+            ranks.unpersist()
         ranks, dangling = new, stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
