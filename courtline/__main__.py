@@ -20,7 +20,7 @@ from courtline.session import build_session
 def job_names() -> list[str]:
     names = []
     for name, fn in vars(jobs).items():
-        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
+        if name.startswith(("_", "read_")) or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
         params = list(inspect.signature(fn).parameters)
         if params[:2] == ["spark", "data_dir"] and fn.__annotations__.get("return") in ("DataFrame", jobs.DataFrame):
