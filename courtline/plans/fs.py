@@ -4,6 +4,7 @@ object stores and local disks behave the same."""
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -88,3 +89,13 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+
+
+_PATH_LOCKS: dict[str, threading.Lock] = {}
+_PATH_LOCKS_GUARD = threading.Lock()
+
+
+def path_lock(path: str) -> threading.Lock:
+    """A process-wide lock for work that writes ``path`` (one writer per table or stream)."""
+    with _PATH_LOCKS_GUARD:
+        return _PATH_LOCKS.setdefault(path.rstrip("/"), threading.Lock())

@@ -71,8 +71,9 @@ def published(spark: SparkSession, sources: list[str], name: str, build) -> Data
     """Write ``build()`` as the Parquet table ``name`` for these input files
     (once per input), and return the table read back."""
     path = work_root(spark, "tables", fs.fingerprint(spark, sources), name)
-    if not fs.is_committed(spark, path):
-        build().write.mode("overwrite").parquet(path)
+    with fs.path_lock(path):
+        if not fs.is_committed(spark, path):
+            build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
