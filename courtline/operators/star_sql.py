@@ -32,7 +32,7 @@ fact AS (
 )
 
 DIM_MATCH_BUILD_SQL = "WITH " + DIM_MATCH_CTE + "\nSELECT * FROM dim_match"
-# player_id values are open (unique only), so the reference leaves them out.
+# player_id values are open (unique only), so this SQL leaves them out.
 DIM_PLAYER_BUILD_SQL = (
     "WITH "
     + CLEANED_POINTS_CTE
