@@ -36,30 +36,39 @@ def player_links(cleaned: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component): the smallest node name reachable from each node.
-
-    Each round lowers every label to the smallest label among its neighbours
-    and then jumps each label to its own label's label, which halves the
-    distance labels still have to travel; it stops when no label changes.
+def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """(node, component): the smallest node reachable from each node over ``links``,
+    which hold both directions.
+
+    In each round a node learns the smallest label among its neighbours, passes
+    it on to the node its own label names, and then takes over its label's
+    label. Long paths shrink by a constant factor per round, whatever the order
+    of names along them. Stops when no label changes; raises if that takes
+    more than ``max_rounds``.
     """
-    links = _checkpointed(links)
+    links = _checkpointed(links.select("src", "dst"))
     labels = _checkpointed(links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
-        from_neighbours = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+        nearest = (
+            links.join(labels.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("label").alias("near"))
         )
-        lowered = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        parent = lowered.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = lowered.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
+        offers = labels.join(nearest, "node").select(
+            F.explode(
+                F.array(
+                    F.struct("node", F.least("label", "near").alias("label"), F.col("label").alias("old")),
+                    F.struct(F.col("label").alias("node"), F.least("label", "near").alias("label"), F.lit(None).alias("old")),
+                )
+            ).alias("offer")
         )
-        new = _checkpointed(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+        lowered = offers.groupBy("offer.node").agg(F.min("offer.label").alias("label"), F.max("offer.old").alias("old"))
+        parent = lowered.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        labels = _checkpointed(lowered.join(parent, "label").select("node", F.col("grand").alias("label"), "old"))
+        if labels.where("label != old").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+        labels = labels.drop("old")
+    raise RuntimeError(f"connected groups did not settle in {max_rounds} rounds")
 
 
 def player_graph_components(cleaned: DataFrame) -> DataFrame:
