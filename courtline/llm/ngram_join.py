@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.text import hashed_words, mixed, scratch_table
+from courtline.llm.text import broadcast_if_small, hashed_words, mixed, scratch_table
 from courtline.operators.graph import connected_components
 
 WIDTH = 5
@@ -166,7 +166,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, described: DataFrame) -> DataF
     keys = scratch_table(
         described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key")), "set-keys"
     )
-    sets = texts.join(keys.select("text_key"), "text_key", "left_semi").select("text").mapInArrow(
+    sets = texts.join(broadcast_if_small(keys.select("text_key")), "text_key", "left_semi").select("text").mapInArrow(
         _sets, "node long, shingles binary"
     )
     sets = scratch_table(sets.dropDuplicates(["node"]), "sets")

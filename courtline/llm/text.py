@@ -8,15 +8,18 @@ of text at a time, so memory does not depend on the size of a batch.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from courtline.session import work_root
 
 CHUNK_BYTES = 1 << 20
+# Tables of a few numbers per row are broadcast up to this many rows (tens of megabytes).
+BROADCAST_ROWS = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -43,11 +46,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hashed_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, word hashes, bounds, last two bytes) of consecutive rows.
+def hashed_words(
+    column: pa.Array, stems: tuple[int, ...] = ()
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, word hashes, bounds, stem hashes) of consecutive rows.
 
     Row ``first + i`` has the words ``bounds[i]:bounds[i + 1]``. NULL counts as
-    an empty text. The last two bytes of each word come as one number.
+    an empty text. ``stems`` asks for one column each: the hash of a word's first
+    k bytes, or of its last k for -k; 0 where the word is shorter.
     """
     column = column.fill_null("").cast(pa.large_string())
     if not len(column):
@@ -73,8 +79,12 @@ def hashed_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
         total = np.zeros(len(text) + 1, np.uint64)
         np.cumsum(folded * power[: len(text)], out=total[1:])
         hashes = mixed((total[end] - total[start]) * inverse[start])
-        tail = folded[end - 1] * np.uint64(257) + np.where(end - start > 1, folded[end - 2], np.uint64(0))
-        yield first, hashes, np.searchsorted(start, edges), tail
+        parts = np.zeros((len(start), len(stems)), np.uint64)
+        for j, k in enumerate(stems):
+            long_enough = np.flatnonzero(end - start >= abs(k))
+            a = start[long_enough] if k > 0 else end[long_enough] + k
+            parts[long_enough, j] = mixed((total[a + abs(k)] - total[a]) * inverse[a])
+        yield first, hashes, np.searchsorted(start, edges), parts
         first = last
 
 
@@ -87,3 +97,16 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
     path = work_root(df.sparkSession, "scratch", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for a broadcast join if counting shows that it is small.
+
+    For written tables of a few numbers per row; larger ones are joined by a shuffle.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
