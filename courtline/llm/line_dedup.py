@@ -146,7 +146,7 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_repeated_lines(documents)
 
 
-def with_own_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+def with_own_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without repeated lines. A document that consisted of them goes;
     ``n_chars`` follows the text."""
     kept = without_repeated_lines(documents).where("removed_lines = 0 or own_lines > 0")

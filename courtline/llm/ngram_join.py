@@ -185,14 +185,9 @@ def _groups(links: DataFrame) -> DataFrame:
     return scratch_table(connected_components(both.select("col.*")), "set-groups")
 
 
-def similarity_groups(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``documents`` (doc_id, text).
-
-    ``component_id`` is the smallest doc_id reachable over links, the row's own
-    included. NULL and empty texts have no shingles and link with nothing. Rows
-    that share a doc_id are treated as separate texts; a NULL doc_id stays
-    NULL unless a linked row has one. Other columns are ignored.
-    """
+def _labelled(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_key, n_shingles, node, component) of every row; rows of one
+    component are connected by links."""
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     described = scratch_table(
@@ -229,11 +224,22 @@ def similarity_groups(documents: DataFrame) -> DataFrame:
         if not more.isEmpty():
             groups = _groups(links.unionByName(more))
 
-    smallest = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    labelled = smallest.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    answer = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_node = labelled.join(answer, "component").select("node", "component_id")
-    return described.join(by_node, "node", "left").select(
+    return described.join(groups, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", "node", F.coalesce("component", "node").alias("component")
+    )
+
+
+def similarity_groups(documents: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of ``documents`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id reachable over links, the row's own
+    included. NULL and empty texts have no shingles and link with nothing. Rows
+    that share a doc_id are treated as separate texts; a NULL doc_id stays
+    NULL unless a linked row has one. Other columns are ignored.
+    """
+    rows = scratch_table(_labelled(documents), "labelled-documents")
+    smallest = rows.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
@@ -260,6 +266,32 @@ def _unsettled(lists: DataFrame, compared: DataFrame, groups: DataFrame) -> Data
     )
 
 
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """``documents`` (doc_id, text, any others) with one row of each similarity group.
+
+    The row with the group's smallest doc_id stays. Texts without words link
+    with nothing and stay. Of fully repeated rows (equal doc_id and text) one stays.
+    """
+    rows = scratch_table(_labelled(documents), "labelled-documents")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    chosen = rows.where("node is not null").groupBy("component").agg(F.min(first).alias("chosen"))
+    gone = rows.join(chosen, "component").where(first != F.col("chosen")).select("doc_id", "text_key").distinct()
+    repeated = rows.groupBy("doc_id", "text_key").count().where("count > 1").select("doc_id", "text_key")
+
+    keyed = documents.withColumn("set_text_key", F.xxhash64("text"))
+
+    def joined(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        right = broadcast_if_small(right.toDF("other_id", "other_key"))
+        return left.join(right, F.expr("doc_id <=> other_id and set_text_key = other_key"), how)
+
+    kept = joined(keyed, scratch_table(gone, "near-copies"), "left_anti")
+    repeated = scratch_table(repeated, "repeated-rows")
+    if not repeated.isEmpty():
+        once = joined(kept, repeated, "left_semi").dropDuplicates(["doc_id", "set_text_key"])
+        kept = joined(kept, repeated, "left_anti").unionByName(once)
+    return kept.drop("set_text_key")
+
+
 def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similarity groups of all documents."""
     return similarity_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
