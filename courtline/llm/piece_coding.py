@@ -147,7 +147,9 @@ class PieceCoder:
         return text[1:] if text.startswith(" ") else text
 
 
-coder = lru_cache(maxsize=2)(PieceCoder)
+@lru_cache(maxsize=2)
+def coder(path: str) -> PieceCoder:
+    return PieceCoder(path)
 
 
 def encoded(documents: DataFrame, model: str | None = None) -> DataFrame:

@@ -27,6 +27,9 @@ from courtline.llm.text import hashed_words
 STEMS = (4, 5, 6, 7)
 WINDOW_WORDS = 32
 DICTIONARY_CODES = 96
+# A code enters a dictionary if its class uses it three times as often, and on more than chance evidence.
+LEAST_RATIO = np.log(3)
+LEAST_EVIDENCE = 6.0
 # The dictionaries are fitted on at most this many labelled texts; scoring covers all.
 MAX_FIT_TEXTS = 12_000
 THRESHOLD = 0.3
@@ -89,7 +92,9 @@ def _dictionaries(texts: pa.Array, toxic: np.ndarray) -> tuple[bytes, bytes]:
     share = [(c + 0.5) / (np.count_nonzero(toxic == side) + 1) for c, side in zip(counts, (1, 0))]
     out = []
     for mine in (0, 1):
-        weight = counts[mine] * np.log(share[mine] / share[1 - mine])
+        ratio = np.log(share[mine] / share[1 - mine])
+        weight = np.where(ratio >= LEAST_RATIO, counts[mine] * ratio, 0)
+        weight[weight < LEAST_EVIDENCE] = 0
         best = np.argsort(-weight, kind="stable")[:DICTIONARY_CODES]
         best = best[weight[best] > 0][::-1]  # the best last: near content is the cheapest to refer to
         out.append(codes[best].tobytes() or bytes(8))
