@@ -47,11 +47,6 @@ def match_id_parts(match_id: str | Column = "match_id") -> dict[str, Column]:
     }
 
 
-def expand_match_id(df: DataFrame, match_id: str = "match_id") -> DataFrame:
-    """Add the five match columns parsed from ``match_id``."""
-    return df.withColumns(match_id_parts(match_id))
-
-
 def parse_points(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw points (text or typed) -> the 16 cleaned columns, before any row is
     removed; ``keep`` names raw columns to carry along in front."""

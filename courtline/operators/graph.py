@@ -138,8 +138,8 @@ def pagerank(
             ranks.unpersist()
         ranks, dangling = new, stats["dangling"] or 0.0
         if stats["delta"] < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"PageRank did not settle in {max_rounds} rounds")
 
 
 def player_pagerank(outcomes: DataFrame) -> DataFrame:

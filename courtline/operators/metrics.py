@@ -337,9 +337,13 @@ def points_rollup_year_round_group(fact: DataFrame) -> DataFrame:
     """Points and aces by (year, round group), by year, by group and in total."""
     gid = F.col("_gid")
     level = F.when(gid == 0, "year_group").when(gid == 1, "year").when(gid == 2, "group").otherwise("total")
+    # The fact is reduced to one row per year and group before rows are repeated for each level.
+    counts = fact.groupBy("year", "round_group").agg(
+        F.count(F.lit(1)).alias("points"), F.count_if(is_ace()).alias("aces")
+    )
     return (
-        fact.cube("year", "round_group")
-        .agg(F.count(F.lit(1)).alias("points"), F.count_if(is_ace()).alias("aces"), F.grouping_id("year", "round_group").alias("_gid"))
+        counts.cube("year", "round_group")
+        .agg(F.sum("points").alias("points"), F.sum("aces").alias("aces"), F.grouping_id("year", "round_group").alias("_gid"))
         .select(level.alias("level"), F.col("year").cast("int"), "round_group", "points", "aces")
     )
 

@@ -36,7 +36,7 @@ from courtline.plans import fs, incremental
 from courtline.plans.pipeline import Warehouse, run_load
 from courtline.plans.pipeline import stage_row_counts as _stage_row_counts
 from courtline.session import work_root
-from courtline.sources.files import read_partitions, write_csv_single, write_partitioned
+from courtline.sources.files import read_delivery_text_csv, read_partitions, write_csv_single, write_partitioned
 from courtline.streaming import live as streams
 
 
@@ -87,6 +87,13 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 # --- the load -----------------------------------------------------------------
 
 
+def yearly_report_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Load a CSV delivery (a file or a folder of them) into curated tables and report on it."""
+    wh = Warehouse(spark, work_root(spark, "csv-load", fs.fingerprint(spark, [csv_path])))
+    run_load(wh, lambda: read_delivery_text_csv(spark, csv_path))
+    return metrics.yearly_report(wh.fact())
+
+
 def raw_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned points: typed, match id split, incomplete and repeated rows removed."""
     return loaded_warehouse(spark, data_dir).cleaned()
@@ -417,14 +424,15 @@ def applied_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned points after applying re-delivered rows as updates and deletes,
-    written in one commit next to the log of applied corrections."""
-    applied_corrections(spark, data_dir)
+    written in one commit; the log of applied corrections follows once they are."""
 
     def build():
         decided = incremental.decided_corrections(read_point_corrections(spark, data_dir))
         return clean_points(incremental.apply_corrections(read_point_rows(spark, data_dir), decided))
 
-    return published(spark, _correction_sources(data_dir), "corrected_cleaned", build)
+    corrected = published(spark, _correction_sources(data_dir), "corrected_cleaned", build)
+    applied_corrections(spark, data_dir)
+    return corrected
 
 
 def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -546,11 +554,13 @@ def point_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = _cleaned(spark, data_dir)
     root = work_root(spark, "models", fs.fingerprint(spark, [table_path(data_dir, "point_rows")]), "point_winner")
     model_path = f"{root}/model"
-    if fs.exists(spark, f"{model_path}/metadata"):
+    saved = f"{root}/model_saved"  # written last: the model's own folder exists before it is complete
+    if fs.exists(spark, saved):
         model = PipelineModel.load(model_path)
     else:
         model = models.train_point_winner(cleaned)
         model.write().overwrite().save(model_path)
+        fs.write_text(spark, saved, "")
     scored_path = f"{root}/scored"
     if not fs.is_committed(spark, scored_path):
         models.score_points(model, cleaned).select(

@@ -90,6 +90,21 @@ class Warehouse:
         fs.write_text(self.spark, self.path("_stage_counts.json"), json.dumps(counts, sort_keys=True))
 
 
+# The row counts that each stage leaves.
+STAGE_COUNTS = {
+    "cleaned": ("raw", "cleaned"),
+    "dim_match": ("dim_match",),
+    "dim_player": ("dim_player",),
+    "fact": ("fact_point",),
+}
+
+
+def record_counts(wh: Warehouse, stage: str, raw: Callable[[], DataFrame]) -> None:
+    """Count a written stage, and for the first one its raw input too."""
+    for name in STAGE_COUNTS[stage]:
+        wh.record_count(name, (raw() if name == "raw" else wh.read(stage)).count())
+
+
 def ingest(wh: Warehouse, raw: DataFrame) -> None:
     """Clean the raw delivery and write the cleaned points, replacing the table;
     record raw and cleaned row counts. A delivery whose columns are not the
@@ -97,32 +112,30 @@ def ingest(wh: Warehouse, raw: DataFrame) -> None:
     check_raw_columns(raw)
     # Cleaning hashes every row on all 16 columns; spread a poorly split input first.
     write_table(clean_points(spread(raw)), wh.path("cleaned"))
-    wh.record_count("raw", raw.count())
-    wh.record_count("cleaned", wh.read("cleaned").count())
+    record_counts(wh, "cleaned", lambda: raw)
 
 
-def build_star(wh: Warehouse, stages: tuple[str, ...] = ("dim_match", "dim_player", "fact")) -> None:
-    """Write the dimensions and the partitioned fact from the written cleaned points."""
+def build_star(wh: Warehouse, stage: str) -> None:
+    """Write one dimension or the partitioned fact from the written cleaned points."""
     cleaned = wh.cleaned()
-    if "dim_match" in stages:
+    if stage == "dim_match":
         write_table(build_dim_match(cleaned), wh.path("dim_match"))
-        wh.record_count("dim_match", wh.read("dim_match").count())
-    if "dim_player" in stages:
+    elif stage == "dim_player":
         write_table(build_dim_player(cleaned), wh.path("dim_player"))
-        wh.record_count("dim_player", wh.read("dim_player").count())
-    if "fact" in stages:
+    else:
         # The join reads the written dimension, whose file size lets Spark
         # decide between broadcasting it and a sort-merge join.
         write_partitioned(build_fact(cleaned, wh.dim_match()), wh.path("fact"), FACT_PARTITION_COLUMNS)
         wh.switch("fact", "fact")
-        wh.record_count("fact_point", wh.read("fact").count())
+    record_counts(wh, stage, lambda: cleaned)
 
 
 def run_load(wh: Warehouse, raw_loader: Callable[[], DataFrame], force: bool = False) -> list[str]:
     """Run every incomplete stage (and all stages after it) in order.
 
-    Returns the stages that ran. ``raw_loader`` is only called when the
-    ingestion stage has to run.
+    Returns the stages that ran. A stage that was written but not counted, as
+    a stop in between leaves it, is counted now. ``raw_loader`` is only called
+    when the ingestion stage has to run or its input has to be counted.
     """
     with _lock_for(wh.root):
         ran: list[str] = []
@@ -133,8 +146,10 @@ def run_load(wh: Warehouse, raw_loader: Callable[[], DataFrame], force: bool = F
                 if stage == "cleaned":
                     ingest(wh, raw_loader())
                 else:
-                    build_star(wh, (stage,))
+                    build_star(wh, stage)
                 ran.append(stage)
+            elif not set(STAGE_COUNTS[stage]) <= wh.stage_counts().keys():
+                record_counts(wh, stage, raw_loader)
         return ran
 
 
@@ -146,8 +161,3 @@ def stage_row_counts(wh: Warehouse) -> DataFrame:
     if missing:
         raise RuntimeError(f"stage counts missing for {missing}; run the load first")
     return literal_rows(wh.spark, [(s, counts[s]) for s in order], "stage string, row_count long")
-
-
-def fact_row_count_check(wh: Warehouse) -> DataFrame:
-    """The fact's rows per partition, as written."""
-    return wh.read("fact").groupBy(*FACT_PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))

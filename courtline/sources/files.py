@@ -1,9 +1,9 @@
 """File sources and sinks.
 
-Deliveries arrive as 14-column CSV files with a header. The typed reader binds
-columns by position with the fixed schema, so a header with other names (the
-charting project's ``Pt``, ``Gm#``, ``1st`` ...) reads the same way; a value that
-does not fit its type becomes NULL and the row survives. Curated tables are
+Deliveries arrive as 14-column CSV files with a header. Columns are found by
+the header: this library's own names in any order, or the charting project's
+names (``Pt``, ``Gm#``, ``1st`` ...) in theirs; any other header is refused. A value
+that does not fit its type becomes NULL and the row survives. Curated tables are
 Parquet; the fact is partitioned by ``year`` and ``round_group`` so that scoped
 queries read only their partitions.
 """
@@ -14,33 +14,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from courtline.schemas import RAW_TEXT_SCHEMA, RAW_TYPED_SCHEMA
+from courtline.schemas import RAW_COLUMNS, RAW_TYPED_SCHEMA
+
+# How the charting project names the 14 columns, in order.
+CHARTING_HEADER = ("match_id", "Pt", "Set1", "Set2", "Gm1", "Gm2", "Pts", "Gm#", "TbSet", "Svr", "1st", "2nd", "Notes", "PtWinner")
+# Notes may hold line breaks, so a file is read as a whole; deliver large exports as several files.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
+
+
+class DeliveryHeaderError(ValueError):
+    """A delivery's CSV header names other columns than the 14 known ones."""
+
+
+def delivery_columns(names: Sequence[str]) -> list[str]:
+    """This library's column names in the order of a delivery's header."""
+    lowered = [n.strip().lower() for n in names]
+    if sorted(lowered) == sorted(RAW_COLUMNS):
+        return lowered
+    if lowered == [n.lower() for n in CHARTING_HEADER]:
+        return list(RAW_COLUMNS)
+    raise DeliveryHeaderError(f"unknown delivery header {list(names)}")
 
 
 def read_delivery_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed CSV scan with the fixed 14-column schema (PERMISSIVE: bad integers become NULL)."""
-    return (
-        spark.read.schema(RAW_TYPED_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    """Typed CSV scan of the 14 columns (PERMISSIVE: bad integers become NULL)."""
+    columns = delivery_columns(spark.read.options(**CSV_OPTIONS).csv(path).columns)
+    schema = StructType([RAW_TYPED_SCHEMA[c] for c in columns])
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, enforceSchema=True, mode="PERMISSIVE")
+    return reader.csv(path).select(*RAW_COLUMNS)
 
 
 def read_delivery_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Untyped CSV scan: every column is text, bound by position to the fixed names."""
-    return (
-        spark.read.schema(RAW_TEXT_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    """Untyped CSV scan: every column is text and takes its name from the header."""
+    found = spark.read.options(**CSV_OPTIONS).csv(path)
+    return found.toDF(*delivery_columns(found.columns)).select(*RAW_COLUMNS)
 
 
 def spread(df: DataFrame, min_share: float = 0.5) -> DataFrame:
