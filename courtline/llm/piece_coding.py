@@ -48,10 +48,12 @@ class PieceCoder:
         ids = range(model.get_piece_size())
         self.texts = [model.id_to_piece(i) for i in ids]
         self.bytes = {int(self.texts[i][3:5], 16): i for i in ids if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)}
         self.ids = {self.texts[i]: i for i in ids if i not in special}
-        self.special = special - set(self.byte_of)
+        # What each id stands for; control and unknown ids for nothing.
+        self.raw = [b"" if i in special else text.encode() for i, text in enumerate(self.texts)]
+        for byte, i in self.bytes.items():
+            self.raw[i] = bytes([byte])
         self.scores = {self.texts[i]: model.get_score(i) for i in ids if i not in special}
         self.longest = max(map(len, self.ids))
         # Score of every piece, None for what only begins one.
@@ -139,10 +141,7 @@ class PieceCoder:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; control and unknown ids have none. Broken byte runs become U+FFFD."""
-        raw = b"".join(
-            bytes([self.byte_of[i]]) if i in self.byte_of else b"" if i in self.special else self.texts[i].encode()
-            for i in ids
-        )
+        raw = b"".join(map(self.raw.__getitem__, ids))
         text = raw.decode(errors="replace").replace(SPACE, " ")
         return text[1:] if text.startswith(" ") else text
 
