@@ -29,6 +29,7 @@ STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED = 300_000
 UNRANKED = float("inf")
 NO_PIECE = -1e6  # score of a character that has no piece
+UNKNOWN = object()
 
 
 def model_path(folder: str | None = None) -> str:
@@ -55,9 +56,9 @@ class PieceCoder:
         for byte, i in self.bytes.items():
             self.raw[i] = bytes([byte])
         self.scores = {self.texts[i]: model.get_score(i) for i in ids if i not in special}
-        self.longest = max(map(len, self.ids))
-        # Score of every piece, None for what only begins one.
-        self.known = {piece[:n]: None for piece in self.ids for n in range(1, len(piece))} | self.scores
+        # Score of every piece, None for what only begins one. Every character can stand alone.
+        begun = {piece[:n]: None if n > 1 else NO_PIECE for piece in self.ids for n in range(1, len(piece))}
+        self.known = begun | self.scores
         # BPE scores are the negated merge ranks: whole numbers.
         self.merges = all(score == int(score) for score in self.scores.values())
         self.stretches = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
@@ -65,10 +66,10 @@ class PieceCoder:
         self.apart = lru_cache(REMEMBERED)(self._apart)
         self.stretch = lru_cache(REMEMBERED)(lambda text: tuple(self._viterbi(text)))
 
-    def _apart(self, pair: tuple[str, str]) -> bool:
+    def _apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces by rank never joins the two."""
         rank = self.ranks.get
-        parts, border = [*pair[0], *pair[1]], len(pair[0])
+        parts, border = [*left, *right], len(left)
         while True:
             ranked = [rank(a + b, UNRANKED) for a, b in zip(parts, parts[1:])]
             best = min(ranked)
@@ -82,44 +83,44 @@ class PieceCoder:
 
     def _viterbi(self, text: str) -> Iterator[int]:
         """Ids of ``text``, yielded as soon as they are certain."""
-        # Ways that reach the positions from ``done`` on: the piece that ends there and the score; None if unreached.
-        pieces: list[str | None] = [""]
-        totals = [0.0]
+        # For the reached positions from ``done`` on: the piece that ends there, and the score so far.
+        ways, totals = {0: ""}, {0: 0.0}
         done = furthest = 0
-        known, longest, merges, apart = self.known, self.longest, self.merges, self.apart
-        for at in range(len(text)):
-            if at == furthest and at > done:
+        length, merges, apart, score = len(text), self.merges, self.apart, self.known.get
+        for at in range(length):
+            if at == furthest > done:
                 # No piece crosses this position: all ways run through it.
-                yield from self._committed(pieces, at - done)
-                pieces, totals, done = [pieces[at - done]], [totals[at - done]], at
-            before = pieces[at - done]
+                yield from self._committed(ways, done, at)
+                ways, totals, done = {at: ways[at]}, {at: totals.get(at, 0.0)}, at
+            before = ways.get(at)
             if before is None:
                 continue
-            for end in range(at + 1, min(at + longest, len(text)) + 1):
+            for end in range(at + 1, length + 1):
                 piece = text[at:end]
-                own = known.get(piece, NO_PIECE)
-                if own is None or own == NO_PIECE:
+                own = score(piece, UNKNOWN)
+                if own is None:
+                    continue
+                if own is UNKNOWN:
                     if end > at + 1:
-                        if own is None:
-                            continue
                         break
                     own = NO_PIECE
+                if merges:
+                    if end in ways or (before and not apart(before, piece)):
+                        continue
+                else:
+                    total = totals[at] + own
+                    if end in ways and total <= totals[end]:
+                        continue
+                    totals[end] = total
+                ways[end] = piece
                 if end > furthest:
-                    pieces += [None] * (end - furthest)
-                    totals += [0.0] * (end - furthest)
                     furthest = end
-                there = end - done
-                if merges:
-                    if pieces[there] is None and (not before or apart((before, piece))):
-                        pieces[there] = piece
-                elif pieces[there] is None or totals[at - done] + own > totals[there]:
-                    pieces[there], totals[there] = piece, totals[at - done] + own
-        yield from self._committed(pieces, len(text) - done)
-
-    def _committed(self, ways: list[str | None], at: int) -> list[int]:
-        """The ids on the best way from the window's first position to ``at``."""
+        yield from self._committed(ways, done, length)
+
+    def _committed(self, ways: dict[int, str], start: int, at: int) -> list[int]:
+        """The ids on the best way from ``start`` to ``at``."""
         pieces = []
-        while at > 0:
+        while at > start:
             pieces.append(ways[at])
             at -= len(pieces[-1])
         out: list[int] = []
