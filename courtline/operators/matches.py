@@ -11,19 +11,15 @@ summaries.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from courtline.functions.rally import is_ace
 from courtline.operators.joins import join_null_safe
 from courtline.schemas import MATCH_COLUMNS
-from courtline.session import ship_code
 
 M = list(MATCH_COLUMNS)
-MATCH_DDL = "date date, tournament string, round string, player1_name string, player2_name string"
 # Point numbers per ordering block; bounds the rows one window task orders.
 POINT_BLOCK = 1 << 16
 
@@ -49,18 +45,15 @@ def running_points_won(cleaned: DataFrame, block_size: int = POINT_BLOCK) -> Dat
     """For every point, the points each side had won in its match up to and
     including this point number (rows sharing a number get equal tallies).
 
-    Computed as a two-level prefix sum: wins per point number, totals per block
-    of numbers, offsets of each block from the block totals (a window over the
-    blocks of one match), then a window inside each block. No task orders more
-    than ``block_size`` point numbers.
+    Computed as a two-level prefix sum: totals per block of point numbers, offsets
+    of each block from them (a window over the blocks of one match), then a
+    window over the points inside each block.
     """
-    pts = cleaned.where(F.col("point_id").isNotNull())
-    per_point = (
-        pts.groupBy(*M, "point_id")
-        .agg(F.count_if(F.col("pt_winner") == 1).alias("w1"), F.count_if(F.col("pt_winner") == 2).alias("w2"))
-        .withColumn("block", _block("point_id", block_size))
+    won = [F.count_if(F.col("pt_winner") == side) for side in (1, 2)]
+    points = cleaned.where(F.col("point_id").isNotNull()).select(
+        *M, "point_id", "pt_winner", _block("point_id", block_size).alias("block")
     )
-    blocks = per_point.groupBy(*M, "block").agg(F.sum("w1").alias("b1"), F.sum("w2").alias("b2"))
+    blocks = points.groupBy(*M, "block").agg(won[0].alias("b1"), won[1].alias("b2"))
     before = Window.partitionBy(*M).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         *M,
@@ -68,65 +61,15 @@ def running_points_won(cleaned: DataFrame, block_size: int = POINT_BLOCK) -> Dat
         F.coalesce(F.sum("b1").over(before), F.lit(0)).alias("o1"),
         F.coalesce(F.sum("b2").over(before), F.lit(0)).alias("o2"),
     )
-    upto = Window.partitionBy(*M, "block").orderBy("point_id").rowsBetween(Window.unboundedPreceding, 0)
-    tallies = join_null_safe(per_point, offsets, M + ["block"]).select(
+    # A range window takes in all rows of the current point number.
+    upto = Window.partitionBy(*M, "block").orderBy("point_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return join_null_safe(points, offsets, M + ["block"]).select(
         *M,
         "point_id",
-        (F.col("o1") + F.sum("w1").over(upto)).cast("long").alias("side1_won_so_far"),
-        (F.col("o2") + F.sum("w2").over(upto)).cast("long").alias("side2_won_so_far"),
-    )
-    return join_null_safe(pts.select(*M, "point_id", "pt_winner"), tallies, M + ["point_id"]).select(
-        *M, "point_id", "pt_winner", "side1_won_so_far", "side2_won_so_far"
-    )
-
-
-_BLOCK_SUMMARY = (
-    "first_w int, prefix_len long, last_w int, suffix_len long, max1 long, max2 long, uniform boolean, conflict boolean"
-)
-
-
-def _summarise_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Runs of equal winners inside one block of a match, in point order."""
-    pdf = pdf.sort_values("point_id", kind="stable")
-    w = pdf["w"].to_numpy()
-    conflict = bool((pdf["w"] != pdf["w_max"]).any())
-    change = np.flatnonzero(np.diff(w)) + 1
-    starts = np.r_[0, change]
-    lens = np.diff(np.r_[starts, len(w)])
-    vals = w[starts]
-    out = pdf.iloc[:1][M + ["block"]].copy()
-    out["first_w"] = int(vals[0])
-    out["prefix_len"] = int(lens[0])
-    out["last_w"] = int(vals[-1])
-    out["suffix_len"] = int(lens[-1])
-    out["max1"] = int(lens[vals == 1].max(initial=0))
-    out["max2"] = int(lens[vals == 2].max(initial=0))
-    out["uniform"] = len(lens) == 1
-    out["conflict"] = conflict
-    return out
-
-
-def _stitch_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Longest runs of a match from its block summaries taken in block order."""
-    pdf = pdf.sort_values("block")
-    out = pdf.iloc[:1][M].copy()
-    if pdf["conflict"].any():
-        return out.iloc[:0].assign(side1_longest=pd.Series(dtype="int32"), side2_longest=pd.Series(dtype="int32"))
-    best = {1: 0, 2: 0}
-    cur_w, cur_len = 0, 0
-    for b in pdf.itertuples(index=False):
-        best[1] = max(best[1], b.max1)
-        best[2] = max(best[2], b.max2)
-        if b.first_w == cur_w:
-            joined = cur_len + b.prefix_len
-            best[cur_w] = max(best[cur_w], joined)
-            cur_len = joined if b.uniform else b.suffix_len
-        else:
-            cur_len = b.suffix_len
-        cur_w = b.last_w
-    out["side1_longest"] = np.int32(best[1])
-    out["side2_longest"] = np.int32(best[2])
-    return out
+        "pt_winner",
+        (F.col("o1") + won[0].over(upto)).alias("side1_won_so_far"),
+        (F.col("o2") + won[1].over(upto)).alias("side2_won_so_far"),
+    )
 
 
 def longest_point_streaks(cleaned: DataFrame, block_size: int = POINT_BLOCK) -> DataFrame:
@@ -134,26 +77,55 @@ def longest_point_streaks(cleaned: DataFrame, block_size: int = POINT_BLOCK) ->
 
     Points are the distinct (point_id, pt_winner) with a winner of 1 or 2, in
     point order, gaps ignored; matches where one point number carries two
-    winners are left out. Blocks of point numbers are summarised in parallel
-    (runs touching each edge, longest inside) and the summaries of one match,
-    a few rows each, are stitched in order.
+    winners are left out. Runs are found inside blocks of point numbers. Only
+    a block's first and last run can go on in another block, so a second
+    window over those two per block joins the runs that cross an edge.
     """
-    ship_code(cleaned.sparkSession)
+    in_block = Window.partitionBy(*M, "block")
     per_point = (
         cleaned.where(F.col("point_id").isNotNull() & F.col("pt_winner").isin(1, 2))
-        .groupBy(*M, "point_id")
-        .agg(F.min("pt_winner").alias("w"), F.max("pt_winner").alias("w_max"))
         .withColumn("block", _block("point_id", block_size))
+        .groupBy(*M, "block", "point_id")
+        .agg(F.min("pt_winner").alias("side"), (F.min("pt_winner") != F.max("pt_winner")).alias("conflict"))
+        .withColumn("turned", F.col("side") != F.lag("side").over(in_block.orderBy("point_id")))
+    )
+    run = F.count_if("turned").over(in_block.orderBy("point_id")).alias("run")
+    runs = (
+        per_point.select(*M, "block", "side", "conflict", run)
+        .groupBy(*M, "block", "run")
+        .agg(F.first("side").alias("side"), F.count(F.lit(1)).alias("length"), F.max("conflict").alias("conflict"))
+    )
+    piece = F.struct("run", "side", "length")
+    blocks = runs.groupBy(*M, "block").agg(
+        F.array_distinct(F.array(F.min(piece), F.max(piece))).alias("edges"), *_longest_by_side(), F.max("conflict").alias("conflict")
+    )
+    in_match = Window.partitionBy(*M).orderBy("block", "run")
+    edges = blocks.select("*", F.inline("edges")).drop("edges")
+    goes_on = (F.lag("side").over(in_match) == F.col("side")) & (F.lag("block").over(in_match) != F.col("block"))
+    joined = (
+        edges.withColumn("begins", ~F.coalesce(goes_on, F.lit(False)))
+        .withColumn("run", F.count_if("begins").over(in_match))
+        .groupBy(*M, "run")
+        .agg(
+            F.first("side").alias("side"),
+            F.sum("length").alias("length"),
+            F.max("side1_longest").alias("inside1"),
+            F.max("side2_longest").alias("inside2"),
+            F.max("conflict").alias("conflict"),
+        )
     )
-    schema = MATCH_DDL
-    summaries = per_point.groupBy(*M, "block").applyInPandas(
-        _summarise_block, f"{schema}, block long, {_BLOCK_SUMMARY}"
-    )
-    return summaries.groupBy(*M).applyInPandas(
-        _stitch_blocks, f"{schema}, side1_longest int, side2_longest int"
+    return (
+        joined.groupBy(*M)
+        .agg(*_longest_by_side(), F.max("inside1").alias("inside1"), F.max("inside2").alias("inside2"), F.max("conflict").alias("conflict"))
+        .where(~F.col("conflict"))
+        .select(*M, *(F.greatest(f"side{k}_longest", f"inside{k}").cast("int").alias(f"side{k}_longest") for k in (1, 2)))
     )
 
 
+def _longest_by_side() -> list[Column]:
+    return [F.max(F.when(F.col("side") == k, F.col("length")).otherwise(0)).alias(f"side{k}_longest") for k in (1, 2)]
+
+
 def match_outcomes(cleaned: DataFrame) -> DataFrame:
     """Winner and loser of each match with both names: the side that won the
     last recorded point, when every row of that point number agrees."""

@@ -87,3 +87,9 @@ def test_streaks_match_brute_force(cleaned):
     for size in (3, 1 << 16):
         got = {_key(r): (r.side1_longest, r.side2_longest) for r in longest_point_streaks(cleaned, size).collect()}
         assert got == want
+
+
+def test_streaks_and_tallies_run_without_python(cleaned):
+    for result in (longest_point_streaks(cleaned), running_points_won(cleaned)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "Pandas" not in plan and "Arrow" not in plan and "Python" not in plan

@@ -80,13 +80,11 @@ def test_distinct_match_estimates_are_near(spark, sf0001):
     cleaned = jobs.raw_ingestion(spark, sf0001)
     estimates = jobs.approx_distinct_matches_by_tournament(spark, sf0001)
     value = next(c for c in estimates.columns if c != "tournament")
-    exact = {
-        r["tournament"]: r["n"]
-        for r in cleaned.selectExpr("tournament", "struct(date, tournament, round, player1_name, player2_name) m")
-        .groupBy("tournament").agg({"m": "approx_count_distinct"}).toDF("tournament", "n").collect()
-    }
-    for r in estimates.collect():
-        assert abs(r[value] - exact[r["tournament"]]) <= max(1, 0.1 * exact[r["tournament"]])
+    matches = cleaned.select("tournament", "date", "round", "player1_name", "player2_name").distinct()
+    exact = {r["tournament"]: r["count"] for r in matches.groupBy("tournament").count().collect()}
+    found = {r["tournament"]: r[value] for r in estimates.collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[t] - n) <= 0.05 * n for t, n in exact.items())
 
 
 def test_csv_header_names_decide(spark, tmp_path):
