@@ -18,6 +18,8 @@ from courtline.llm.text import broadcast_if_small, let, scratch_table
 # Shorter lines ("Yes.", "Page 3") recur by chance and stay as they are.
 MIN_CHARS = 20
 EDITS = 1
+# Places kept by document: of long lines, and of short lines that stand nowhere earlier.
+KINDS = ("long", "new")
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -100,12 +102,25 @@ def near_repeats(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
     )
 
 
+def first_short_lines(keyed: DataFrame) -> DataFrame:
+    """(kept_key, position, kind) of the first place of every different line under MIN_CHARS; blank ones have none."""
+    lines = keyed.select("doc_id", "doc_key", F.posexplode("lines").alias("position", "line"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc_key", "position")
+    return (
+        lines.where((F.length("line") < MIN_CHARS) & F.col("line").rlike(r"\S"))
+        .select(F.xxhash64("line").alias("key"), place.alias("place"))
+        .groupBy("key")
+        .agg(F.min("place").alias("first"))
+        .select(F.col("first.doc_key").alias("kept_key"), "first.position", F.lit("new").alias("kind"))
+    )
+
+
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id, text, any others) with repeated lines taken out of ``text``.
 
-    Two columns are added: ``own_lines`` and ``removed_lines`` count the lines of
-    MIN_CHARS or more that stayed and went. Shorter lines always stay. A NULL
-    text stays NULL. Fully repeated rows (equal doc_id and text) count as one
+    Two columns are added: ``own_lines`` counts the lines of any length that stand
+    nowhere earlier, blank ones aside, and ``removed_lines`` those that went. Lines
+    under MIN_CHARS always stay. A NULL text stays NULL. Fully repeated rows (equal doc_id and text) count as one
     document and keep the same lines.
     """
     keyed = _keyed(documents.select("doc_id", "text"))
@@ -113,10 +128,12 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     repeats = broadcast_if_small(scratch_table(near_repeats(keyed, distinct), "near-repeats"))
     kept = (
         distinct.join(repeats, "line_id", "left_anti")
-        .groupBy(F.col("first.doc_key").alias("kept_key"))
-        .agg(F.collect_list("first.position").alias("kept"))
+        .select(F.col("first.doc_key").alias("kept_key"), "first.position", F.lit("long").alias("kind"))
+        .unionByName(first_short_lines(keyed))
+        .groupBy("kept_key")
+        .agg(*(F.collect_list(F.when(F.col("kind") == kind, F.col("position"))).alias(f"kept_{kind}") for kind in KINDS))
     )
-    kept_places = F.coalesce("kept", F.array().cast("array<int>"))
+    kept_places, new_short = (F.coalesce(f"kept_{kind}", F.array().cast("array<int>")) for kind in KINDS)
 
     def remaining(lines: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(lines) - 1)
@@ -134,7 +151,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
         .withColumn("remaining", let(lines, remaining))
         .select(
             *(F.when(F.col("text").isNotNull(), F.col("remaining.text")).alias(c) if c == "text" else c for c in columns),
-            F.size(kept_places).alias("own_lines"),
+            (F.size(kept_places) + F.size(new_short)).alias("own_lines"),
             F.col("remaining.removed").alias("removed_lines"),
         )
     )
@@ -147,8 +164,8 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_own_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` without repeated lines. A document that consisted of them goes;
-    ``n_chars`` follows the text."""
+    """``documents`` without repeated lines. A document that lost lines and has none
+    of its own, long or short, goes; ``n_chars`` follows the text."""
     kept = without_repeated_lines(documents).where("removed_lines = 0 or own_lines > 0")
     if "n_chars" in documents.columns:
         kept = kept.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))

@@ -30,6 +30,14 @@ def test_documents_of_repeated_lines_go(spark):
     assert {*range(40), 41, 42, 43, 50} == ids
 
 
+def test_documents_with_short_lines_of_their_own_stay(spark):
+    footer = "Printed by the made-up village press"
+    texts = [f"Plum\nSalt\n{footer}", f"Rain\nMoss\nFern\n{footer}", f"Salt\n{footer}", f"\n \n{footer}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.with_own_lines(docs).collect()}
+    assert kept == {0: texts[0], 1: "Rain\nMoss\nFern"}
+
+
 def test_stages_run_in_order(spark, sf0001):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "line_dedup", "near_duplicates", "packing"]
     packed = corpus_pipeline.run(spark, sf0001)
