@@ -107,6 +107,7 @@ def fit(labelled: DataFrame, max_texts: int = MAX_FIT_TEXTS) -> Model:
     At most ``max_texts`` rows are used, taken by a hash of the text. Three
     quarters fill the dictionaries, the rest calibrates the curve. Without
     any toxic or without any ordinary text every score is the known share.
+    Without any labelled text nothing speaks for toxicity: every score is 0.
     """
     rows = (
         labelled.where("toxic in (0, 1)")
@@ -115,6 +116,8 @@ def fit(labelled: DataFrame, max_texts: int = MAX_FIT_TEXTS) -> Model:
         .limit(max_texts)
         .toArrow()
     )
+    if not len(rows):
+        return Model(bytes(8), bytes(8), np.array([-np.inf, 0, 0, 0]))
     text, toxic = rows["text"].combine_chunks(), rows["toxic"].to_numpy()
     fitted = np.arange(len(toxic)) % 4 != 0
     dictionaries = _dictionaries(text.filter(pa.array(fitted)), toxic[fitted])

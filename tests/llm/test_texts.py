@@ -114,6 +114,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(scores[i] < toxicity.THRESHOLD for i in range(200, len(fresh)))
 
 
+def test_without_labels_nothing_is_toxic(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(1, "a plain text"), (2, ""), (3, None)], "doc_id long, text string")
+    assert toxicity.without_toxic(spark, docs, str(tmp_path)).count() == 3
+    model = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
+    assert {r["toxicity"] for r in toxicity.score(docs, model).collect()} == {0.0}
+
+
 def test_language_model_beats_word_counts_and_sums_to_one(spark):
     rng = random.Random(2)
     tongues = [["ba", "be", "bo", "bu", "by"], ["ka", "ke", "ko", "ku", "ky"]]
