@@ -4,9 +4,10 @@ Documents longer than a sequence are cut into full pieces, with the shorter
 rest first. What remains is bin packing over piece lengths, which are whole
 numbers up to the sequence length: however many documents there are, a
 histogram of that many counts describes them. Bin completion runs on the
-histogram: around the largest piece left it searches the undominated
-fillings of the free room, prunes those that cannot waste less than the best
-one so far, and applies the best filling as often as the counts allow. Spark
+histogram, as branch and bound over whole solutions that starts from a best-fit
+packing: around the largest piece left it branches over undominated fillings of
+the free room, each applied to many sequences at once, and gives a branch up
+when its tokens alone need as many sequences as the best solution so far. Spark
 then deals the resulting places out to the pieces.
 """
 
@@ -26,6 +27,10 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 # Fillings looked at per search; past that the best one so far is used.
 SEARCH_NODES = 20_000
+# Steps of the search over whole solutions; past that the best one so far is used.
+SEARCH_STEPS = 3_000
+# Other fillings tried at a step, besides the one with the least waste.
+ALTERNATIVES = 4
 # Pieces of one length are numbered in this many independent groups.
 NUMBERING_GROUPS = 1024
 
@@ -104,6 +109,100 @@ def _filling(counts: np.ndarray, room: int) -> list[int]:
     return best
 
 
+def _fillings(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
+    """Undominated (filling, times) around the largest piece left, without the one of least waste.
+
+    One for each of the longest second pieces, as often as the counts allow;
+    then the filling of least waste, half as often.
+    """
+    largest = int(np.flatnonzero(counts)[-1])
+    first, times = _least_waste(counts, size)
+    left = counts.copy()
+    left[largest] -= 1
+    found = [first]
+    for second in np.flatnonzero(left[: size - largest + 1])[::-1][:ALTERNATIVES]:
+        shorter = left[: second + 1].copy()
+        shorter[second] -= 1
+        filling = [largest, int(second), *_filling(shorter, size - largest - int(second))]
+        if not any(len(f) >= len(filling) and all(a >= b for a, b in zip(f, filling)) for f in found):
+            found.append(filling)
+    others = sorted(found[1:], key=sum, reverse=True)
+    return [(f, _times(counts, f)) for f in others] + [(first, times // 2)] * (times > 1)
+
+
+def _times(counts: np.ndarray, filling: list[int]) -> int:
+    """How many sequences the counts allow to fill like this."""
+    return min(int(counts[length]) // filling.count(length) for length in set(filling))
+
+
+def _least_waste(counts: np.ndarray, size: int) -> tuple[list[int], int]:
+    """The filling of least waste around the largest piece left, as often as the counts allow."""
+    largest = int(np.flatnonzero(counts)[-1])
+    left = counts.copy()
+    left[largest] -= 1
+    filling = [largest, *_filling(left, size - largest)]
+    return filling, _times(counts, filling)
+
+
+def _best_fit(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
+    """(filling, times) of a packing that puts each piece, longest first, where the least room stays."""
+    open_: dict[int, list[tuple[list[int], int]]] = {}
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        n = int(counts[length])
+        while n:
+            room = min((r for r, groups in open_.items() if r >= length and groups), default=size)
+            filling, times = open_[room].pop() if open_.get(room) else ([], n)
+            copies = min(room // length, n)
+            used = min(times, n // copies)
+            open_.setdefault(room - copies * length, []).append((filling + [length] * copies, used))
+            if filling and used < times:
+                open_[room].append((filling, times - used))
+            n -= used * copies
+    return [group for groups in open_.values() for group in groups]
+
+
+def _solution(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
+    """(filling, times) of a packing into few sequences.
+
+    Depth first, the filling of least waste first. Solutions that leave it once
+    are searched before those that leave it more often.
+    """
+    lengths = np.arange(size + 1)
+    best = _best_fit(counts, size)
+    fewest = sum(times for _, times in best)
+    least = -(-int(counts @ lengths) // size)
+    steps, departures = SEARCH_STEPS, 1
+    while fewest > least and steps > 0 and departures <= len(lengths):
+        open_, cut_off = [(counts, 0, None, departures, None)], False
+        while open_ and steps > 0 and fewest > least:
+            left, sequences, path, departing, choice = open_.pop()
+            if choice is None:
+                if not left.any():
+                    if sequences < fewest:
+                        fewest, best = sequences, []
+                        while path:
+                            path, filling, times = path
+                            best.append((filling, times))
+                    continue
+                if sequences - (-int(left @ lengths) // size) >= fewest:
+                    continue
+                choice = _least_waste(left, size)
+                if departing:
+                    open_.append((left, sequences, path, departing - 1, "others"))
+                cut_off |= not departing
+            elif choice == "others":
+                open_ += [(left, sequences, path, departing, other) for other in reversed(_fillings(left, size))]
+                continue
+            steps -= 1
+            filling, times = choice
+            rest = left - np.bincount(filling, minlength=size + 1) * times
+            open_.append((rest, sequences + times, (path, filling, times), departing, None))
+        if not cut_off:
+            break
+        departures += 1
+    return best
+
+
 def completed_bins(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> np.ndarray:
     """Places for all pieces: rows (length, first number, first sequence, offset).
 
@@ -115,19 +214,12 @@ def completed_bins(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> np
         counts[length] = n
     numbered = np.zeros(size + 1, np.int64)
     places, sequence = [], 0
-    while counts.any():
-        largest = int(np.flatnonzero(counts)[-1])
-        counts[largest] -= 1
-        filling = [largest, *_filling(counts, size - largest)]
-        counts[largest] += 1
-        used = np.bincount(filling, minlength=size + 1)
-        times = int((counts[used > 0] // used[used > 0]).min())
+    for filling, times in _solution(counts, size):
         offset = 0
         for length in filling:
             places.append((length, numbered[length], sequence, offset))
             numbered[length] += times
             offset += length
-        counts -= used * times
         sequence += times
     return np.array(sorted(places), np.int64).reshape(-1, 4)
 

@@ -1,8 +1,10 @@
 """Operators that relate rows to each other. All texts here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from courtline.llm import line_dedup, packing, topk_search
 from courtline.llm.tokens import encoding, vocabulary_path
@@ -83,3 +85,17 @@ def test_packing_keeps_every_token_and_wastes_little(spark):
 
 def test_packing_nothing(spark):
     assert packing.packed_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 7])
+def test_packing_compares_whole_solutions(n):
+    # Filling up the first sequence without waste (512 + 256 + 256) costs a sequence later.
+    histogram, used = {512: n, 426: 3 * n, 341: 2 * n, 256: 2 * n}, Counter()
+    places = packing.completed_bins(histogram)
+    for length, count in histogram.items():
+        rows = places[places[:, 0] == length]
+        for number in range(count):
+            _, first, sequence, _ = rows[np.searchsorted(rows[:, 1], number, "right") - 1]
+            used[sequence + number - first] += length
+    assert max(used.values()) <= packing.SEQUENCE_TOKENS
+    assert len(used) == 3 * n
