@@ -6,6 +6,9 @@ one character deleted become hashed keys, lines with an equal key are joined,
 and their edit distance is verified. One edit leaves the first or the second
 half of a line as it was, so only lines that share a half with a different
 line need to emit their neighbourhood.
+
+Short lines recur by chance, so one goes only as part of a copied passage: when
+it and the lines next to it, together long enough, stand the same way earlier.
 """
 
 from __future__ import annotations
@@ -15,11 +18,11 @@ from pyspark.sql import functions as F
 
 from courtline.llm.text import broadcast_if_small, let, scratch_table
 
-# Shorter lines ("Yes.", "Page 3") recur by chance and stay as they are.
+# Shorter lines ("Yes.", "Page 3") recur by chance; they are compared along with their neighbours.
 MIN_CHARS = 20
 EDITS = 1
-# Places kept by document: of long lines, and of short lines that stand nowhere earlier.
-KINDS = ("long", "new")
+# First places by document: of long lines, of short lines alone, and of short lines with the lines before or after.
+KINDS = ("long", "new", "before", "after")
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -102,16 +105,55 @@ def near_repeats(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
     )
 
 
+def _short_lines(lines: Column) -> Column:
+    """(position, keys) of the lines under MIN_CHARS, blank ones aside; a key for each of KINDS but the first.
+
+    A passage is the line and as many neighbours on one side as make MIN_CHARS.
+    Where the document ends before that, the other side's passage stands in,
+    and in a document shorter than that the whole of it.
+    """
+
+    def passage(near: Column) -> Column:
+        def longer(text: Column, x: Column) -> Column:
+            return F.when(F.length(text) >= MIN_CHARS, text).otherwise(F.concat(text, x["line"], F.lit("\n")))
+
+        return F.aggregate(near, F.lit(""), longer)
+
+    def keys(line: Column, before: Column, after: Column, at: Column) -> Column:
+        def whole(text: Column, side: int) -> Column:
+            return F.when(F.length(text) >= MIN_CHARS, F.xxhash64(text, F.lit(side)))
+
+        sides = whole(before, 0), whole(after, 1)
+        document = F.xxhash64(before, after, at)
+        return F.array(F.xxhash64(line), F.coalesce(*sides, document), F.coalesce(*sides[::-1], document))
+
+    def short(filled: Column) -> Column:
+        def keyed(x: Column, i: Column) -> Column:
+            start = F.greatest(i + 2 - MIN_CHARS, F.lit(1))
+            before = passage(F.reverse(F.slice(filled, start, i + 2 - start)))
+            after = passage(F.slice(filled, i + 1, F.lit(MIN_CHARS)))
+            found = F.struct(x["position"].alias("position"), keys(x["line"], before, after, i).alias("keys"))
+            return F.when(F.length(x["line"]) < MIN_CHARS, found)
+
+        return F.filter(F.transform(filled, keyed), lambda x: x.isNotNull())
+
+    placed = F.transform(lines, lambda line, i: F.struct(i.alias("position"), line.alias("line")))
+    return let(F.filter(placed, lambda x: x["line"].rlike(r"\S")), short)
+
+
 def first_short_lines(keyed: DataFrame) -> DataFrame:
-    """(kept_key, position, kind) of the first place of every different line under MIN_CHARS; blank ones have none."""
-    lines = keyed.select("doc_id", "doc_key", F.posexplode("lines").alias("position", "line"))
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc_key", "position")
+    """(kept_key, position, kind): where each key of a short line stands first."""
+    short = keyed.select("doc_id", "doc_key", F.explode(_short_lines(F.col("lines"))).alias("short"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc_key", "short.position")
     return (
-        lines.where((F.length("line") < MIN_CHARS) & F.col("line").rlike(r"\S"))
-        .select(F.xxhash64("line").alias("key"), place.alias("place"))
-        .groupBy("key")
+        short.select(place.alias("place"), F.posexplode("short.keys").alias("kind", "key"))
+        .groupBy("kind", "key")
         .agg(F.min("place").alias("first"))
-        .select(F.col("first.doc_key").alias("kept_key"), "first.position", F.lit("new").alias("kind"))
+        .select(
+            F.col("first.doc_key").alias("kept_key"),
+            "first.position",
+            F.element_at(F.array(*map(F.lit, KINDS[1:])), F.col("kind") + 1).alias("kind"),
+        )
     )
 
 
@@ -120,7 +162,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Two columns are added: ``own_lines`` counts the lines of any length that stand
     nowhere earlier, blank ones aside, and ``removed_lines`` those that went. Lines
-    under MIN_CHARS always stay. A NULL text stays NULL. Fully repeated rows (equal doc_id and text) count as one
+    under MIN_CHARS go only as part of a copied passage, blank ones never. A NULL
+    text stays NULL. Fully repeated rows (equal doc_id and text) count as one
     document and keep the same lines.
     """
     keyed = _keyed(documents.select("doc_id", "text"))
@@ -133,14 +176,17 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
         .groupBy("kept_key")
         .agg(*(F.collect_list(F.when(F.col("kind") == kind, F.col("position"))).alias(f"kept_{kind}") for kind in KINDS))
     )
-    kept_places, new_short = (F.coalesce(f"kept_{kind}", F.array().cast("array<int>")) for kind in KINDS)
+    long, new_short, before, after = (F.coalesce(f"kept_{kind}", F.array().cast("array<int>")) for kind in KINDS)
 
     def remaining(lines: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(lines) - 1)
-        short = F.filter(places, lambda i: F.length(lines[i]) < MIN_CHARS)
-        return F.struct(
-            F.array_join(F.transform(F.array_sort(F.concat(kept_places, short)), lambda i: lines[i]), "\n").alias("text"),
-            (F.size(lines) - F.size(short) - F.size(kept_places)).alias("removed"),
+        blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: ~lines[i].rlike(r"\S") & (F.length(lines[i]) < MIN_CHARS))
+        stay = F.array_sort(F.concat(long, F.array_intersect(before, after), blank))
+        return let(
+            stay,
+            lambda places: F.struct(
+                F.array_join(F.transform(places, lambda i: lines[i]), "\n").alias("text"),
+                (F.size(lines) - F.size(places)).alias("removed"),
+            ),
         )
 
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
@@ -151,7 +197,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
         .withColumn("remaining", let(lines, remaining))
         .select(
             *(F.when(F.col("text").isNotNull(), F.col("remaining.text")).alias(c) if c == "text" else c for c in columns),
-            (F.size(kept_places) + F.size(new_short)).alias("own_lines"),
+            (F.size(long) + F.size(new_short)).alias("own_lines"),
             F.col("remaining.removed").alias("removed_lines"),
         )
     )

@@ -19,6 +19,21 @@ def one_edit(a, b):
     return len(b) - len(a) <= 1 and (a[i + 1 :] == b[i + 1 :] if len(a) == len(b) else a[i:] == b[i + 1 :])
 
 
+def passages(lines, at):
+    """The short line ``at`` with enough lines before and after it; at an end of the text the other side's passage."""
+    filled = [i for i, line in enumerate(lines) if line.strip()]
+    k, found = filled.index(at), []
+    for side, near in (("before", filled[k::-1]), ("after", filled[k:])):
+        text = ""
+        for i in near:
+            text += lines[i] + "\n"
+            if len(text) >= line_dedup.MIN_CHARS:
+                found.append((side, text))
+                break
+    before, after = (found[0], found[-1]) if found else [("all", k, *(lines[i] for i in filled))] * 2
+    return [("first", before), ("second", after)]
+
+
 def test_lines_equal_brute_force(spark):
     rng = random.Random(4)
     lines = ["".join(rng.choices("abc é", k=rng.randint(18, 60))) for _ in range(40)]
@@ -29,12 +44,19 @@ def test_lines_equal_brute_force(spark):
             at, kind = rng.randrange(len(line)), rng.randrange(6)
             chosen.append(line[:at] + ["", "x", "yz"][kind] + line[at + 1 :] if kind < 3 else line)
         texts.append("\n".join([*chosen, "short"]))
-    seen, expected = [], {}
+    texts += ["a\nb", "short\nshort", "b\na\n", "a\nb"]
+    poem = [rng.choice(["sun", "moon", "rain", "tall tree", " ", ""]) for _ in range(30)]
+    texts += ["\n".join(poem), "\n".join(["my copy", *poem[5:20], "ends"]), "\n".join(poem), "moon\nrain"]
+    seen, seen_passages, expected = [], set(), {}
     for i, text in enumerate(texts):
         kept = []
-        for line in (text or "").split("\n"):
+        lines_here = (text or "").split("\n")
+        for at, line in enumerate(lines_here):
             if len(line) < line_dedup.MIN_CHARS:
-                kept.append(line)
+                mine = passages(lines_here, at) if line.strip() else []
+                if not seen_passages.intersection(mine):
+                    kept.append(line)
+                seen_passages.update(mine)
             elif not any(one_edit(line, other) for other in seen):
                 kept.append(line)
             seen += [line] if len(line) >= line_dedup.MIN_CHARS else []
