@@ -14,14 +14,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from courtline.schemas import RAW_COLUMNS, RAW_TYPED_SCHEMA
 
 # How the charting project names the 14 columns, in order.
 CHARTING_HEADER = ("match_id", "Pt", "Set1", "Set2", "Gm1", "Gm2", "Pts", "Gm#", "TbSet", "Svr", "1st", "2nd", "Notes", "PtWinner")
 # Notes may hold line breaks, so a file is read as a whole; deliver large exports as several files.
-CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
+# Columns are bound by position, so Spark must refuse a folder's files whose headers differ.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
 
 
 class DeliveryHeaderError(ValueError):
@@ -40,10 +41,11 @@ def delivery_columns(names: Sequence[str]) -> list[str]:
 
 def read_delivery_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed CSV scan of the 14 columns (PERMISSIVE: bad integers become NULL)."""
-    columns = delivery_columns(spark.read.options(**CSV_OPTIONS).csv(path).columns)
-    schema = StructType([RAW_TYPED_SCHEMA[c] for c in columns])
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS, enforceSchema=True, mode="PERMISSIVE")
-    return reader.csv(path).select(*RAW_COLUMNS)
+    names = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    columns = delivery_columns(names)
+    schema = StructType([StructField(name, RAW_TYPED_SCHEMA[c].dataType) for name, c in zip(names, columns)])
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, mode="PERMISSIVE")
+    return reader.csv(path).toDF(*columns).select(*RAW_COLUMNS)
 
 
 def read_delivery_text_csv(spark: SparkSession, path: str) -> DataFrame:

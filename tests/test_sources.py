@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import pytest
+
+from courtline.sources import files
 from courtline.sources.files import read_partitions, spread, write_partitioned
 
 
@@ -21,3 +24,11 @@ def test_partition_read_falls_back_to_all_rounds(spark, tmp_path):
     assert sorted(r.v for r in read_partitions(spark, path, 2023, "Late Round").collect()) == [1]
     assert sorted(r.v for r in read_partitions(spark, path, 2023, "late round").collect()) == [1, 2]
     assert sorted(r.v for r in read_partitions(spark, path, 2023).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("read", [files.read_delivery_csv, files.read_delivery_text_csv])
+def test_files_with_different_headers_are_refused(spark, tmp_path, read):
+    for name, columns in (("a", files.RAW_COLUMNS), ("b", files.RAW_COLUMNS[::-1])):
+        (tmp_path / f"{name}.csv").write_text(",".join(columns) + "\n" + ",".join("1" for _ in columns) + "\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read(spark, str(tmp_path)).collect()
