@@ -11,6 +11,8 @@ summaries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -41,30 +43,32 @@ def match_summary(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def running_points_won(cleaned: DataFrame, block_size: int = POINT_BLOCK) -> DataFrame:
+def running_points_won(cleaned: DataFrame, block_size: int = POINT_BLOCK, match: Sequence[str] = MATCH_COLUMNS) -> DataFrame:
     """For every point, the points each side had won in its match up to and
     including this point number (rows sharing a number get equal tallies).
+    ``match`` names the columns that tell matches apart.
 
     Computed as a two-level prefix sum: totals per block of point numbers, offsets
     of each block from them (a window over the blocks of one match), then a
     window over the points inside each block.
     """
+    match = list(match)
     won = [F.count_if(F.col("pt_winner") == side) for side in (1, 2)]
     points = cleaned.where(F.col("point_id").isNotNull()).select(
-        *M, "point_id", "pt_winner", _block("point_id", block_size).alias("block")
+        *match, "point_id", "pt_winner", _block("point_id", block_size).alias("block")
     )
-    blocks = points.groupBy(*M, "block").agg(won[0].alias("b1"), won[1].alias("b2"))
-    before = Window.partitionBy(*M).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = points.groupBy(*match, "block").agg(won[0].alias("b1"), won[1].alias("b2"))
+    before = Window.partitionBy(*match).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
-        *M,
+        *match,
         "block",
         F.coalesce(F.sum("b1").over(before), F.lit(0)).alias("o1"),
         F.coalesce(F.sum("b2").over(before), F.lit(0)).alias("o2"),
     )
     # A range window takes in all rows of the current point number.
-    upto = Window.partitionBy(*M, "block").orderBy("point_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return join_null_safe(points, offsets, M + ["block"]).select(
-        *M,
+    upto = Window.partitionBy(*match, "block").orderBy("point_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return join_null_safe(points, offsets, [*match, "block"]).select(
+        *match,
         "point_id",
         "pt_winner",
         (F.col("o1") + won[0].over(upto)).alias("side1_won_so_far"),

@@ -100,3 +100,47 @@ def rally_length_by_year(fact: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("points"), F.count_if("won").alias("server_won"))
         .withColumn("server_won_pct", safe_rate("server_won", "points"))
     )
+
+
+def rally_length_by_player(cleaned: DataFrame, longest_short: int = 4) -> DataFrame:
+    """Per player and year: points in short rallies (up to ``longest_short``
+    shots, the serve included) and in longer ones, and how many the player won.
+
+    Each point counts for both named players. Points are summed per pair of
+    players first, so a frequent player's points meet as a few sums.
+    """
+    code = F.coalesce("second_serve", "first_serve")
+    short = shots_in(F.expr("substring(coalesce(second_serve, first_serve), 2)")) + 1 <= longest_short
+    kinds = {"short": short, "long": ~short}
+    counts = {f"{kind}_points": F.count_if(chosen) for kind, chosen in kinds.items()}
+    for side in (1, 2):
+        counts |= {f"{kind}_won{side}": F.count_if(chosen & (F.col("pt_winner") == side)) for kind, chosen in kinds.items()}
+    pairs = (
+        cleaned.where(code != "")
+        .groupBy("player1_name", "player2_name", F.year("date").alias("year"))
+        .agg(*(column.alias(name) for name, column in counts.items()))
+    )
+    sides = [
+        F.struct(
+            F.col(f"player{side}_name").alias("player"),
+            *(F.col(f"{kind}_won{side}").alias(f"{kind}_won") for kind in kinds),
+        )
+        for side in (1, 2)
+    ]
+    summed = ("short_points", "short_won", "long_points", "long_won")
+    return (
+        pairs.select("year", "short_points", "long_points", F.inline(F.array(*sides)))
+        .where("player is not null")
+        .groupBy("player", "year")
+        .agg(*(F.sum(c).alias(c) for c in summed))
+        .select(
+            "player",
+            "year",
+            "short_points",
+            "short_won",
+            safe_rate("short_won", "short_points").alias("short_won_pct"),
+            "long_points",
+            "long_won",
+            safe_rate("long_won", "long_points").alias("long_won_pct"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 Each job takes a session and the folder holding the input tables
 (``point_rows.parquet``, ``match_sheets.parquet``, ``point_feed.parquet``,
-``point_corrections.parquet``) and returns its result as a DataFrame. Jobs that
+``point_corrections.parquet``, ``point_deliveries.parquet``) and returns its result as a DataFrame. Jobs that
 need curated tables run the staged load first (see
 :mod:`courtline.plans.pipeline`); the load's tables live below the session's
 checkpoint folder, keyed by a fingerprint of the input files, so later jobs on
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from courtline.operators import (
     feed,
+    forecast,
+    form,
     graph,
     matches,
     metrics,
@@ -26,17 +28,21 @@ from courtline.operators import (
     players,
     points,
     quality,
+    scores,
     serving,
     sheets,
+    shots,
     sketches,
 )
 from courtline.operators.cleaning import clean_points, type_raw_points
 from courtline.operators.star import build_dim_match, build_dim_player, build_fact, fact_in_order
 from courtline.plans import fs, incremental
+from courtline.plans.history import PointHistory
 from courtline.plans.pipeline import Warehouse, run_load
 from courtline.plans.pipeline import stage_row_counts as _stage_row_counts
+from courtline.schemas import FACT_PARTITION_COLUMNS
 from courtline.session import work_root
-from courtline.sources.files import read_delivery_text_csv, read_partitions, write_csv_single, write_partitioned
+from courtline.sources.files import read_delivery_text_csv, read_partitions, write_csv_single, write_partitioned, write_table
 from courtline.streaming import live as streams
 
 
@@ -87,11 +93,24 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 # --- the load -----------------------------------------------------------------
 
 
-def yearly_report_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Load a CSV delivery (a file or a folder of them) into curated tables and report on it."""
+def load_csv_delivery(spark: SparkSession, csv_path: str) -> Warehouse:
+    """Load a CSV delivery (a file or a folder of them) into cleaned points, both
+    dimensions, the fact and the yearly report. Empty fields are missing values."""
     wh = Warehouse(spark, work_root(spark, "csv-load", fs.fingerprint(spark, [csv_path])))
-    run_load(wh, lambda: read_delivery_text_csv(spark, csv_path))
-    return metrics.yearly_report(wh.fact())
+
+    def delivered() -> DataFrame:
+        rows = read_delivery_text_csv(spark, csv_path)
+        return rows.select(*(F.nullif(c, F.lit("")).alias(c) for c in rows.columns))
+
+    ran = run_load(wh, delivered)
+    if ran or not wh.committed("yearly_report"):
+        write_table(metrics.yearly_report(wh.fact()), wh.path("yearly_report"))
+    return wh
+
+
+def yearly_report_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The yearly report of a CSV delivery, loaded first if it is new."""
+    return load_csv_delivery(spark, csv_path).read("yearly_report")
 
 
 def raw_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -598,3 +617,80 @@ def first_serve_stats_by_player(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rally_length_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.rally_length_by_year(_fact(spark, data_dir))
+
+
+def rally_length_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.rally_length_by_player(_cleaned(spark, data_dir))
+
+
+def shot_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stroke of every fact point, written by year and round group."""
+    path = loaded_warehouse(spark, data_dir).path("shots")
+    write_partitioned(shots.shot_fact(_fact(spark, data_dir)), path, FACT_PARTITION_COLUMNS)
+    found = spark.read.parquet(path)
+    return found.select("match_key", *FACT_PARTITION_COLUMNS, *(c for c in found.columns[1:] if c not in FACT_PARTITION_COLUMNS))
+
+
+def player_form_before_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return form.player_form_before_match(_cleaned(spark, data_dir))
+
+
+# --- versions of charted points ----------------------------------------------------------
+
+
+def loaded_history(spark: SparkSession, data_dir: str) -> PointHistory:
+    """The version history of the delivered points, with every delivery loaded."""
+    source = table_path(data_dir, "point_deliveries")
+    root = work_root(spark, "point-history", fs.fingerprint(spark, [source]))
+    history = PointHistory(spark, root)
+    with fs.path_lock(root):
+        history.load(spark.read.parquet(source))
+    return history
+
+
+def point_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every charted point and when it was valid."""
+    return loaded_history(spark, data_dir).versions()
+
+
+def score_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.score_sequence_audit(loaded_history(spark, data_dir).current())
+
+
+def match_scorelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.match_scorelines(loaded_history(spark, data_dir).current())
+
+
+def tiebreak_points_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.tiebreak_points_by_year(loaded_history(spark, data_dir).current())
+
+
+def _win_model_root(spark: SparkSession, data_dir: str) -> str:
+    source = fs.fingerprint(spark, [table_path(data_dir, "point_deliveries")])
+    return work_root(spark, "models", source, "match_winner")
+
+
+def match_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that side 1 wins before every point since 2024, from matches before.
+
+    Saves the trained model, the scored points and the log loss on them."""
+    root = _win_model_root(spark, data_dir)
+    scored, report = f"{root}/scored", f"{root}/metrics.json"  # the report is written last
+    with fs.path_lock(root):
+        if not fs.exists(spark, report):
+            points = loaded_history(spark, data_dir).current()
+            forecast.match_states(points).write.mode("overwrite").parquet(f"{root}/states")
+            forecast.match_winners(points).write.mode("overwrite").parquet(f"{root}/winners")
+            states, winners = (spark.read.parquet(f"{root}/{name}") for name in ("states", "winners"))
+            model = forecast.fit_match_winner(states, winners)
+            model.write().overwrite().save(f"{root}/model")
+            write_table(forecast.win_probabilities(model, states), scored)
+            found = forecast.forecast_report(spark.read.parquet(scored), states, winners)
+            fs.write_text(spark, report, json.dumps(found, sort_keys=True))
+    return spark.read.parquet(scored)
+
+
+def match_win_probability_metrics(spark: SparkSession, data_dir: str) -> dict:
+    """Log loss of :func:`match_win_probability`, and that of a constant forecast."""
+    match_win_probability(spark, data_dir)
+    return json.loads(fs.read_text(spark, f"{_win_model_root(spark, data_dir)}/metrics.json"))
