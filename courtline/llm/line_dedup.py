@@ -1,11 +1,11 @@
 """Removal of repeated lines across documents, exact and off by one character.
 
 The earliest copy of a line stays. Lines within one edit of each other are
-found through their deletion neighbourhoods: a line and all its variants with
+found through their deletion neighbourhoods: texts and all their variants with
 one character deleted become hashed keys, lines with an equal key are joined,
 and their edit distance is verified. One edit leaves the first or the second
 half of a line as it was, so only lines that share a half with a different
-line need to emit their neighbourhood.
+line emit a neighbourhood, and only that of the other half.
 
 Short lines recur by chance, so one goes only as part of a copied passage: when
 it and the lines next to it, together long enough, stand the same way earlier.
@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.text import broadcast_if_small, let, scratch_table
+from courtline.sources.files import spread
 
 # Shorter lines ("Yes.", "Page 3") recur by chance; they are compared along with their neighbours.
 MIN_CHARS = 20
 EDITS = 1
+# Characters hashed anew for each deleted one.
+BLOCK = 128
 # First places by document: of long lines, of short lines alone, and of short lines with the lines before or after.
 KINDS = ("long", "new", "before", "after")
 
@@ -35,17 +38,64 @@ def _keyed(documents: DataFrame) -> DataFrame:
     )
 
 
-def _half_keys(line: Column) -> Column:
-    """Hashes of both halves, cut as for a partner of the same length and of one more character."""
+def _halves(line: Column) -> list[tuple[Column, Column, Column]]:
+    """(half, the rest of the line, whether the rest may lose a character) for each way to share a half.
 
-    def halves(longer: Column) -> list[Column]:
+    Of two lines one edit apart, one half is the same in both. The line is cut
+    as for a partner of the same length, then as for one with a character more.
+    """
+    found = []
+    for more in (0, 1):
+        longer = F.length(line) + more
         cut = F.floor(longer / 2).cast("int")
-        return [
-            F.xxhash64(longer, F.lit(0), F.substring(line, F.lit(1), cut)),
-            F.xxhash64(longer, F.lit(1), F.right(line, longer - cut)),
-        ]
+        found.append((F.substring(line, F.lit(1), cut), F.substring(line, cut + 1, F.length(line)), F.lit(more == 0)))
+        found.append((F.right(line, longer - cut), F.left(line, cut - more), F.lit(more == 0)))
+    return found
+
+
+def _half_keys(line: Column) -> Column:
+    lengths = [F.length(line) + more for more in (0, 0, 1, 1)]
+    return F.array(*(F.xxhash64(n, F.lit(i % 2), half) for i, (n, (half, _, _)) in enumerate(zip(lengths, _halves(line)))))
+
+
+def _text_key(text: Column) -> Column:
+    """A hash of a text as the exclusive or of its blocks' hashes."""
+    blocks = F.sequence(F.lit(0), F.floor(F.length(text) / BLOCK).cast("int"))
+    hashes = F.transform(blocks, lambda k: F.xxhash64(F.substring(text, k * BLOCK + 1, F.lit(BLOCK)), k))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+
+def deletion_keys(text: Column) -> Column:
+    """:func:`_text_key` of every text that one deleted character makes of ``text``.
+
+    Only the block that loses the character is hashed anew for each; blocks
+    before it stay and blocks behind it move up by one. So the work grows with
+    the length of the text, not with its square.
+    """
+    blocks = F.sequence(F.lit(0), F.floor((F.length(text) - 1) / BLOCK).cast("int"))
 
-    return F.array(*halves(F.length(line)), *halves(F.length(line) + 1))
+    def hashes(start: int) -> Column:
+        return F.transform(blocks, lambda k: F.xxhash64(F.substring(text, k * BLOCK + start, F.lit(BLOCK)), k))
+
+    def combined(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+    def in_block(k: Column, stay: Column, move: Column) -> Column:
+        others = combined(F.slice(stay, F.lit(1), k)).bitwiseXOR(combined(F.slice(move, k + 2, F.size(move))))
+
+        def without(block: Column) -> Column:
+            places = F.sequence(F.lit(1), F.least(F.length(block), F.lit(BLOCK)))
+            return F.transform(
+                places,
+                lambda i: F.xxhash64(F.concat(F.left(block, i - 1), F.substring(block, i + 1, F.lit(BLOCK))), k),
+            )
+
+        return let(
+            others, lambda rest: F.transform(let(F.substring(text, k * BLOCK + 1, F.lit(BLOCK + 1)), without), lambda h: h.bitwiseXOR(rest))
+        )
+
+    keys = let(hashes(1), lambda stay: let(hashes(2), lambda move: F.flatten(F.transform(blocks, lambda k: in_block(k, stay, move)))))
+    return F.when(F.length(text) > 0, keys).otherwise(F.array().cast("array<long>"))
 
 
 def distinct_lines(keyed: DataFrame) -> DataFrame:
@@ -64,15 +114,20 @@ def distinct_lines(keyed: DataFrame) -> DataFrame:
 
 
 def _shared(keys: DataFrame, name: str) -> DataFrame:
-    """Rows of ``keys`` (key, line_id) whose key another line has too."""
+    """Rows of ``keys`` (key, line_id, any others) whose key another line has too."""
     several = keys.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a != b")
     return keys.join(broadcast_if_small(scratch_table(several.select("key"), name)), "key")
 
 
 def near_repeats(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(line_id) of the lines within one edit of a line that comes earlier."""
-    halves = distinct.select("line_id", F.explode("halves").alias("key"))
-    ids = scratch_table(_shared(halves, "shared-halves").select("line_id").distinct(), "candidate-lines")
+    """(line_id) of the lines within one edit of a line that comes earlier.
+
+    Lines meet twice: first by a half that both have, then by that half and
+    the deletion neighbourhood of the rest.
+    """
+    halves = distinct.select("line_id", F.posexplode("halves").alias("cut", "key"))
+    halves = scratch_table(_shared(halves, "shared-halves"), "candidate-halves")
+    ids = scratch_table(halves.select("line_id").distinct(), "candidate-lines")
     lines = (
         keyed.select(F.explode("lines").alias("line"))
         .where(F.length("line") >= MIN_CHARS)
@@ -82,11 +137,17 @@ def near_repeats(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
     )
     candidates = scratch_table(lines.join(distinct.select("line_id", "first"), "line_id"), "candidate-texts")
 
-    def without(i: Column) -> Column:
-        return F.xxhash64(F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, F.length("line"))))
-
-    variants = F.array_union(F.array(F.xxhash64("line")), F.transform(F.sequence(F.lit(1), F.length("line")), without))
-    meeting = _shared(candidates.select("line_id", F.explode(variants).alias("key")), "shared-variants")
+    ways = [
+        F.when(F.col("cut") == cut, F.struct(rest.alias("rest"), shrinks.alias("shrinks")))
+        for cut, (_, rest, shrinks) in enumerate(_halves(F.col("line")))
+    ]
+    rests = spread(halves.join(candidates.select("line_id", "line"), "line_id")).select(
+        "line_id", F.col("key").alias("half"), F.coalesce(*ways).alias("way")
+    )
+    variants = F.when(F.col("way.shrinks"), deletion_keys(F.col("way.rest"))).otherwise(F.array(_text_key(F.col("way.rest"))))
+    keys = rests.select("line_id", "half", F.explode(variants).alias("variant"))
+    keys = scratch_table(keys.select("line_id", F.xxhash64("half", "variant").alias("key")), "line-variants")
+    meeting = _shared(keys, "shared-variants")
     left, right = meeting.alias("l"), meeting.alias("e")
     pairs = left.join(right, F.expr("l.key = e.key and l.line_id != e.line_id")).select(
         F.col("l.line_id").alias("line_id"), F.col("e.line_id").alias("earlier_id")

@@ -35,7 +35,8 @@ PERCENT = 80
 # and room for what takes the place of frequent shingles.
 COUNTED_SHARE = 0.35
 FREQUENT = 50
-MAX_FREQUENT = 1 << 20
+COUNTERS = 1 << 20
+COUNTER_CHUNKS = 64
 PIVOTS = 4
 
 
@@ -75,46 +76,58 @@ def _describe(batches):
 
 
 def _counted(batches):
+    """Shingles of a whole partition counted by their last bits, in even chunks."""
+    total = np.zeros(COUNTERS, np.int64)
     for batch in batches:
         parts = [s[: max(_prefix(len(s)), int(COUNTED_SHARE * len(s)))] for _, s in shingle_sets(batch["text"])]
-        token, n = np.unique(np.concatenate(parts or [np.zeros(0, np.uint64)]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], names=["token", "n"])
+        total += np.bincount(_counter(np.concatenate(parts or [np.zeros(0, np.uint64)])), minlength=COUNTERS)
+    yield _chunks(total)
 
 
-def _frequent(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent shingles and their counts, sorted by shingle.
+def _chunks(total: np.ndarray) -> pa.RecordBatch:
+    chunks = [c.astype("<u4").tobytes() for c in np.split(np.minimum(total, (1 << 32) - 1), COUNTER_CHUNKS)]
+    return pa.RecordBatch.from_arrays([pa.array(range(COUNTER_CHUNKS), pa.int32()), pa.array(chunks)], names=["chunk", "counts"])
 
-    They only order the prefixes, so any choice gives the same links. Their
-    number has a fixed bound: if more pass the threshold, it is raised.
+
+def _summed(batches):
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"]):
+            total[chunk] = total.get(chunk, 0) + np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
+    counts = [np.minimum(c, (1 << 32) - 1).astype("<u4").tobytes() for c in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(counts, pa.binary())], names=["chunk", "counts"])
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def _frequent(texts: DataFrame) -> np.ndarray:
+    """How often the frequent shingles occur, by counter; 0 for all others.
+
+    Every text is counted, in a fixed number of counters that shingles share.
+    A frequent shingle stands out from what a counter usually holds. The counts
+    only order the prefixes, so any of them give the same links.
     """
-    counts = texts.mapInArrow(_counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    counts = scratch_table(counts.where(F.col("n") >= FREQUENT), "frequent-shingles")
-    levels = counts.groupBy(F.floor(F.log2("n")).alias("level")).count().orderBy(F.desc("level")).collect()
-    least, total = None, 0
-    for row in levels:
-        total += row["count"]
-        if total > MAX_FREQUENT:
-            break
-        least = row["level"]
-    if least is None:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    kept = counts.where(F.floor(F.log2("n")) >= least).toPandas().astype("int64")
-    token = kept["token"].to_numpy().view(np.uint64)
-    order = np.argsort(token)
-    return token[order], kept["n"].to_numpy()[order]
+    schema = "chunk int, counts binary"
+    rows = texts.mapInArrow(_counted, schema).repartition("chunk").mapInArrow(_summed, schema).collect()
+    counts = np.zeros((COUNTER_CHUNKS, COUNTERS // COUNTER_CHUNKS), np.uint32)
+    for row in rows:
+        counts[row["chunk"]] = np.frombuffer(row["counts"], "<u4")
+    counts = counts.ravel()
+    return np.where(counts >= 2 * np.median(counts) + FREQUENT, counts, 0).astype(np.uint32)
 
 
 def _postings(frequent):
     def run(batches):
-        known, counts = frequent.value
+        counts = frequent.value
         for batch in batches:
             out = [[np.zeros(0, np.int64)] for _ in range(5)]
             for _, s in shingle_sets(batch["text"]):
                 if not len(s):
                     continue
                 n, k = len(s), _prefix(len(s))
-                at = np.minimum(np.searchsorted(known, s), max(0, len(known) - 1))
-                count = np.where(known[at] == s, counts[at], 0) if len(known) else np.zeros(n, np.int64)
+                count = counts[_counter(s)]
                 first = s[np.argsort(count, kind="stable")[:k]]
                 columns = (first.view(np.int64), _node(s), n, np.arange(k), np.count_nonzero(count) * 1000 // n)
                 for part, value in zip(out, columns):

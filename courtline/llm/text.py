@@ -20,6 +20,7 @@ from courtline.session import work_root
 CHUNK_BYTES = 1 << 20
 # Tables of a few numbers per row are broadcast up to this many rows (tens of megabytes).
 BROADCAST_ROWS = 1_000_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -94,9 +95,16 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
     Cuts lineage: a lost executor costs a reread, not a recomputation. The file
     sizes also let Spark see how large the table is when it picks joins.
     """
-    path = work_root(df.sparkSession, "scratch", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_root(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+    # The table stands for the plan from here on, so the plan's shuffle files can go at once.
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

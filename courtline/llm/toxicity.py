@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from courtline.llm.text import hashed_words
+from courtline.llm.text import hashed_words, scratch_table
+from courtline.session import ship_code
 
 STEMS = (4, 5, 6, 7)
 WINDOW_WORDS = 32
@@ -83,45 +84,77 @@ def _savings(column: pa.Array, toxic: bytes, ordinary: bytes) -> np.ndarray:
     return out
 
 
-def _dictionaries(texts: pa.Array, toxic: np.ndarray) -> tuple[bytes, bytes]:
+def _code_counts(batches):
+    """(code, toxic, ordinary): how many texts of each class hold a code."""
+    for batch in batches:
+        toxic = batch["toxic"].to_numpy()
+        held = [(np.unique(codes[codes != 0]), row) for row, codes in _codes(batch["text"])]
+        codes, at = np.unique(np.concatenate([c for c, _ in held] or [np.zeros(0, np.uint64)]), return_inverse=True)
+        side = np.repeat([toxic[row] for _, row in held], [len(c) for c, _ in held]).astype(np.int64)
+        counts = np.bincount(2 * at + side, minlength=2 * len(codes)).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(codes.view(np.int64)), pa.array(counts[:, 1]), pa.array(counts[:, 0])],
+            names=["code", "toxic", "ordinary"],
+        )
+
+
+def code_counts(texts: DataFrame) -> DataFrame:
+    """(code, toxic, ordinary) over all of ``texts`` (text, toxic)."""
+    found = texts.mapInArrow(_code_counts, "code long, toxic long, ordinary long")
+    return found.groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
+def _dictionaries(texts: DataFrame) -> tuple[bytes, bytes]:
     """The codes that tell the classes apart best, by the texts of each class that hold them."""
-    seen = [np.unique(codes[codes != 0]) for _, codes in _codes(texts)]
-    owner = np.repeat(toxic, [len(s) for s in seen])
-    codes, at = np.unique(np.concatenate(seen or [np.zeros(0, np.uint64)]), return_inverse=True)
-    counts = [np.bincount(at[owner == side], minlength=len(codes)) for side in (1, 0)]
-    share = [(c + 0.5) / (np.count_nonzero(toxic == side) + 1) for c, side in zip(counts, (1, 0))]
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    counts = scratch_table(code_counts(texts), "stem-codes")
+    share = {side: (F.col(side) + 0.5) / (sizes.get(k, 0) + 1) for k, side in ((1, "toxic"), (0, "ordinary"))}
     out = []
-    for mine in (0, 1):
-        ratio = np.log(share[mine] / share[1 - mine])
-        weight = np.where(ratio >= LEAST_RATIO, counts[mine] * ratio, 0)
-        weight[weight < LEAST_EVIDENCE] = 0
-        best = np.argsort(-weight, kind="stable")[:DICTIONARY_CODES]
-        best = best[weight[best] > 0][::-1]  # the best last: near content is the cheapest to refer to
-        out.append(codes[best].tobytes() or bytes(8))
+    for mine, other in (("toxic", "ordinary"), ("ordinary", "toxic")):
+        ratio = F.log(share[mine] / share[other])
+        weight = F.col(mine) * ratio
+        chosen = counts.where((ratio >= LEAST_RATIO) & (weight >= LEAST_EVIDENCE))
+        best = chosen.orderBy(weight.desc(), "code").limit(DICTIONARY_CODES).collect()
+        # The best last: near content is the cheapest to refer to.
+        out.append(np.array([r["code"] for r in reversed(best)], np.int64).tobytes() or bytes(8))
     return out[0], out[1]
 
 
+def _calibration_rows(toxic: bytes, ordinary: bytes):
+    def run(batches):
+        for batch in batches:
+            values = _savings(batch["text"], toxic, ordinary)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(v) for v in values.T), batch["toxic"]], names=["one", "most", "toxic_sum", "ordinary_sum", "toxic"]
+            )
+
+    return run
+
+
 def fit(labelled: DataFrame, max_texts: int = MAX_FIT_TEXTS) -> Model:
     """Fit dictionaries and calibration on ``labelled`` (text, toxic 0/1).
 
-    At most ``max_texts`` rows are used, taken by a hash of the text. Three
-    quarters fill the dictionaries, the rest calibrates the curve. Without
-    any toxic or without any ordinary text every score is the known share.
-    Without any labelled text nothing speaks for toxicity: every score is 0.
+    About ``max_texts`` rows are used at most, taken by a hash of the text.
+    Three quarters fill the dictionaries, the rest calibrates the curve. Texts stay
+    in the tasks; codes are counted there, and the curve is fitted on four
+    numbers a text. Without any toxic or without any ordinary text every score
+    is the known share. Without any labelled text nothing speaks for toxicity:
+    every score is 0.
     """
-    rows = (
-        labelled.where("toxic in (0, 1)")
-        .select("text", F.col("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("text"), "toxic")
-        .limit(max_texts)
-        .toArrow()
+    ship_code(labelled.sparkSession)
+    known = labelled.where("toxic in (0, 1)").select(
+        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")
     )
-    if not len(rows):
+    known = scratch_table(known.withColumn("place", F.xxhash64("text")), "labelled-texts")
+    last = known.select("place").orderBy("place").limit(max_texts).agg(F.max("place")).first()[0]
+    if last is None:
         return Model(bytes(8), bytes(8), np.array([-np.inf, 0, 0, 0]))
-    text, toxic = rows["text"].combine_chunks(), rows["toxic"].to_numpy()
-    fitted = np.arange(len(toxic)) % 4 != 0
-    dictionaries = _dictionaries(text.filter(pa.array(fitted)), toxic[fitted])
-    x, y = _savings(text.filter(pa.array(~fitted)), *dictionaries), toxic[~fitted]
+    known = known.where(F.col("place") <= last)
+    calibrates = F.pmod("place", F.lit(4)) == 0
+    dictionaries = _dictionaries(known.where(~calibrates).select("text", "toxic"))
+    schema = "one double, most double, toxic_sum double, ordinary_sum double, toxic int"
+    rows = known.where(calibrates).select("text", "toxic").mapInArrow(_calibration_rows(*dictionaries), schema).toPandas()
+    x, y = rows.to_numpy(np.float64)[:, :4], rows["toxic"].to_numpy(np.float64)
     w = np.zeros(x.shape[1])
     for _ in range(30):  # Newton steps of a slightly penalised logistic regression
         p = 1 / (1 + np.exp(-x @ w))
@@ -136,6 +169,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     NULL and empty texts get the score of a text without any evidence. An
     existing column of that name is replaced.
     """
+    ship_code(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
