@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.text import scratch_table
+from courtline.session import ship_code
 
 # A subtree belongs to the template if it is on this many pages of its host and this share of them.
 MIN_PAGES = 10
@@ -31,14 +32,20 @@ TOKEN = re.compile(
     |<[!?][^>]*+>""",
     re.S | re.I | re.X,
 )
-ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-BOILERPLATE_NAME = re.compile(
-    r"""(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|newsletter|subscribe
-    |sidebar|complementary|menu|nav|navbar|navigation|breadcrumbs?|comments?|respond|replies|share|sharing|social
-    |related|footer|contentinfo|search|popup|modal|widget)(?![a-z])""",
-    re.I | re.X,
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+# Names of elements that are no article text, and words that only say where or how such an element stands.
+BOILERPLATE_NAMES = set(
+    """ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent
+    notice notices alert newsletter subscribe subscription sidebar complementary menu nav navbar navigation breadcrumb
+    breadcrumbs comment comments respond reply replies share sharing social related footer contentinfo search popup modal
+    widget widgets""".split()
 )
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+PLACE_WORDS = set(
+    """site page global main primary secondary top bottom left right header inner outer area bar box block container
+    wrapper wrap section list item items row group panel slot unit form field button buttons link links icon icons title
+    post posts article articles story stories media""".split()
+)
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NOT_TEXT = {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "object", "dialog", "menu", "header"}
 ARTICLE = {"article", "main"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dt", "dd", "td", "th", "tr"}
@@ -49,13 +56,34 @@ BLOCK = PROSE | NOT_TEXT | ARTICLE | {
 VOID = {"br", "img", "hr", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track", "param"}
 
 
+def is_boilerplate_name(name: str) -> bool:
+    """Whether a class, id or role means an element beside the article: ``site-footer``
+    does, while ``has-sidebar`` and ``share-price`` are about something else."""
+    parts = {part.lower() for part in NAME_PART.findall(name)}
+    return not parts.isdisjoint(BOILERPLATE_NAMES) and parts <= BOILERPLATE_NAMES | PLACE_WORDS
+
+
+def is_set_aside(attributes: str) -> bool:
+    """Whether an element's attributes hide it or name it as boilerplate."""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or (name == "aria-hidden" and value.lower() == "true"):
+            return True
+        if name == "style" and re.search(r"display\s*:\s*none", value, re.I):
+            return True
+        if name in ("class", "id", "role") and any(map(is_boilerplate_name, value.split())):
+            return True
+    return False
+
+
 class Page:
     """The elements of one page and the pieces of text they own, from tolerant parsing."""
 
     def __init__(self, html: str):
         self.html = html
         self.tags, self.parents, self.starts, self.ends = ["#page"], [0], [0], [len(html)]
-        self.dropped, self.in_article = [False], [False]
+        # Whether an element is set aside by its attributes; filled in below for its contents too.
+        self.aside = [False]
         self.blocks: list[list[tuple[int, str]]] = [[]]
         open_, at = [0], 0
 
@@ -88,18 +116,9 @@ class Page:
                             break
                         if above in BLOCK:
                             break
-                parent, attributes = open_[-1], token["attributes"]
-                inside = self.in_article[parent]
-                named = tag not in ("html", "body") and any(
-                    BOILERPLATE_NAME.search("".join(x)) for x in ROLE.findall(attributes)
-                )
-                self.dropped.append(
-                    self.dropped[parent]
-                    or (tag in NOT_TEXT and not (tag == "header" and inside))
-                    or (named and tag not in ARTICLE)
-                    or bool(attributes and HIDDEN.search(attributes))
-                )
-                self.in_article.append(inside or (tag in ARTICLE and not self.dropped[-1]))
+                attributes = token["attributes"]
+                self.aside.append(tag not in ("html", "body") and bool(attributes) and is_set_aside(attributes))
+                parent = open_[-1]
                 open_.append(len(self.tags))
                 self.tags.append(tag)
                 self.parents.append(parent)
@@ -107,6 +126,26 @@ class Page:
                 self.ends.append(len(html))
         if at < len(html):
             self.blocks[-1].append((open_[-1], html[at:]))
+        self._settle(set())
+        articles = [i for i, tag in enumerate(self.tags) if tag in ARTICLE]
+        if articles and not any(self.in_article):
+            # Nothing that holds the page's only articles is boilerplate.
+            holders = set()
+            for i in articles:
+                while i and i not in holders:
+                    holders.add(i)
+                    i = self.parents[i]
+            self._settle(holders)
+
+    def _settle(self, holders: set[int]) -> None:
+        """Say of every element whether it is dropped and whether it is in an article; ``holders`` stay."""
+        self.dropped, self.in_article = [False], [False]
+        for i in range(1, len(self.tags)):
+            tag, parent = self.tags[i], self.parents[i]
+            inside = self.in_article[parent]
+            no_text = tag in NOT_TEXT and not (tag == "header" and inside)
+            self.dropped.append(self.dropped[parent] or (i not in holders and (no_text or self.aside[i])))
+            self.in_article.append(inside or (tag in ARTICLE and not self.dropped[-1]))
 
     def subtrees(self) -> dict[int, int]:
         """Hash of each element that may be part of a template, by element."""
@@ -170,6 +209,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
+    ship_code(pages.sparkSession)
     # Written first, so that Spark knows the size of the lists and need not move the pages when they are small.
     templates = scratch_table(site_templates(pages), "site-templates")
 

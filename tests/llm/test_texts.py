@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import sentencepiece
 from pyspark.sql import functions as F
@@ -132,3 +133,47 @@ def test_language_model_beats_word_counts_and_sums_to_one(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) + len(held)
     nothing = hidden_markov.scores(frame(spark, ["a b"]), "false").collect()
     assert nothing[0]["n_known"] == 0 and nothing[0]["score"] < 0
+
+
+def test_articles_survive_names_about_something_else():
+    """Made-up pages whose markup mentions boilerplate without being any."""
+    page = "<html><body><nav>Menu</nav>{}<div class='site-footer'>Imprint</div></body></html>"
+    for html in (
+        '<div class="content-sidebar-wrap"><main><p>Text.</p></main></div>',
+        '<div class="site has-sidebar"><article><p>Text.</p></article></div>',
+        '<article data-title="the hidden valley"><p>Text.</p></article>',
+        '<article><p class="share-price">Text.</p></article>',
+        '<article><section id="related-work"><p>Text.</p></section></article>',
+        '<form id="page"><div class="widget"><main><p>Text.</p></main></div></form>',
+        '<article><p>Text.</p><div class="cookie-banner">Accept</div><p hidden>Secret</p></article>',
+        '<article><p>Text.</p></article><div id="comments"><article>First!</article></div>',
+    ):
+        assert html_extract.Page(page.format(html)).text(set()) == "Text.", html
+
+
+def test_toxicity_codes_are_counted_by_text(spark):
+    """Made-up words; each stem counts once a text."""
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdef", k=rng.randint(1, 9))) for _ in range(40)]
+    rows = [(" ".join(rng.choices(words, k=rng.randint(0, 12))), rng.randint(0, 1)) for _ in range(200)]
+    expected = Counter()
+    for text, toxic in rows:
+        stems = {word[:k] for word in text.split() for k in toxicity.STEMS if len(word) >= k}
+        expected.update((stem, toxic) for stem in stems)
+    plain = Counter((expected[stem, 1], expected[stem, 0]) for stem in {stem for stem, _ in expected})
+    got = toxicity.code_counts(spark.createDataFrame(rows, "text string, toxic int")).collect()
+    assert Counter((r["toxic"], r["ordinary"]) for r in got) == plain
+
+
+def test_piece_window_stays_bounded():
+    """Made-up runs without a place where all pieces end."""
+    coder, spans = piece_coding.coder(piece_coding.model_path()), []
+    committed = coder._committed
+    text = "x" * 100_000
+    coder._committed = lambda ways, start, at: spans.append(at - start) or committed(ways, start, at)
+    try:
+        ids = coder.encode(text)
+    finally:
+        del coder._committed
+    assert max(spans) <= 2 * piece_coding.WINDOW * coder.longest and coder.decode(ids) == text
+    assert ids == sentencepiece.SentencePieceProcessor(model_file=piece_coding.model_path()).encode(text)
