@@ -23,10 +23,14 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
+from courtline.session import ship_code
+
 SPACE = "▁"
 # Between a character and a following space no piece continues; stretches between such places repeat.
 STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED = 300_000
+# Length of the window, in longest pieces, at which the ways are followed back to where they meet.
+WINDOW = 8
 UNRANKED = float("inf")
 NO_PIECE = -1e6  # score of a character that has no piece
 UNKNOWN = object()
@@ -63,23 +67,55 @@ class PieceCoder:
         self.merges = all(score == int(score) for score in self.scores.values())
         self.stretches = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.ranks = {piece: -score for piece, score in self.scores.items()}
+        self.longest = max(map(len, self.ids), default=1)
+        self.growth = lru_cache(None)(self._growth)  # at most one entry a piece, and one a single character
         self.apart = lru_cache(REMEMBERED)(self._apart)
         self.stretch = lru_cache(REMEMBERED)(lambda text: tuple(self._viterbi(text)))
 
-    def _apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces by rank never joins the two."""
+    def _growth(self, piece: str) -> tuple[list[tuple[float, str]], list[tuple[float, str]]]:
+        """How the first and the last part of ``piece`` grow while its characters are
+        merged by rank: (rank of the merge, the part after it), for both ends."""
         rank = self.ranks.get
-        parts, border = [*left, *right], len(left)
-        while True:
+        parts, first, last = [*piece], [], []
+        while len(parts) > 1:
             ranked = [rank(a + b, UNRANKED) for a, b in zip(parts, parts[1:])]
             best = min(ranked)
-            i = ranked.index(best)
             if best == UNRANKED:
-                return True
-            if i == border - 1:
-                return False
-            border -= i < border
+                break
+            i = ranked.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            first.append((best, parts[0]))
+            last.append((best, parts[-1]))
+        done = (UNRANKED, "")
+        return [*first, done], [*last, done]
+
+    def _apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both pieces by rank never joins the two.
+
+        Each piece merges as it does alone until the parts at the border join,
+        so only these parts are followed. Of equal ranks the leftmost is merged first.
+        """
+        rank = self.ranks.get
+        ours, theirs = self.growth(left)[1], self.growth(right)[0]
+        a, b, i, j = left[-1], right[0], 0, 0
+        border = rank(a + b, UNRANKED)
+        while True:
+            next_left, next_right = ours[i][0], theirs[j][0]
+            if border < next_left and border <= next_right:
+                return False
+            if next_left <= next_right:
+                if next_left == UNRANKED:
+                    return True
+                part, i = ours[i][1], i + 1
+                if part == a:
+                    continue
+                a = part
+            else:
+                part, j = theirs[j][1], j + 1
+                if part == b:
+                    continue
+                b = part
+            border = rank(a + b, UNRANKED)
 
     def _viterbi(self, text: str) -> Iterator[int]:
         """Ids of ``text``, yielded as soon as they are certain."""
@@ -92,6 +128,12 @@ class PieceCoder:
                 # No piece crosses this position: all ways run through it.
                 yield from self._committed(ways, done, at)
                 ways, totals, done = {at: ways[at]}, {at: totals.get(at, 0.0)}, at
+            elif at - done >= WINDOW * self.longest:
+                shared = self._shared(ways, at, furthest)
+                if shared > done:
+                    yield from self._committed(ways, done, shared)
+                    ways = {place: piece for place, piece in ways.items() if place >= shared}
+                    totals, done = {place: totals[place] for place in totals if place >= shared}, shared
             before = ways.get(at)
             if before is None:
                 continue
@@ -117,6 +159,16 @@ class PieceCoder:
                     furthest = end
         yield from self._committed(ways, done, length)
 
+    @staticmethod
+    def _shared(ways: dict[int, str], at: int, furthest: int) -> int:
+        """The last position that all ways to the positions from ``at`` on run through."""
+        alive = {place for place in range(at, furthest + 1) if place in ways}
+        while len(alive) > 1:
+            last = max(alive)
+            alive.remove(last)
+            alive.add(last - len(ways[last]))
+        return alive.pop()
+
     def _committed(self, ways: dict[int, str], start: int, at: int) -> list[int]:
         """The ids on the best way from ``start`` to ``at``."""
         pieces = []
@@ -176,6 +228,7 @@ def encoded(documents: DataFrame, model: str | None = None) -> DataFrame:
                 names=["doc_id", "ids", "n_ids", "restored"],
             )
 
+    ship_code(documents.sparkSession)
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, n_ids long, restored boolean")
 
 
