@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.text import broadcast_if_small, hashed_words, mixed, scratch_table
 from courtline.operators.graph import connected_components
+from courtline.session import ship_code
 
 WIDTH = 5
 # A link needs 100 * intersection >= PERCENT * union.
@@ -202,6 +203,7 @@ def _labelled(documents: DataFrame) -> DataFrame:
     """(doc_id, text_key, n_shingles, node, component) of every row; rows of one
     component are connected by links."""
     spark = documents.sparkSession
+    ship_code(spark)
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     described = scratch_table(
         texts.mapInArrow(_describe, "doc_id long, text_key long, n_shingles long, node long"), "described-sets"

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.session import ship_code
+
 TOP = 20
 SCALE = 64
 QUERY_EVERY = 20
@@ -99,6 +101,7 @@ def top_scores(queries: DataFrame, candidates: DataFrame, k: int = TOP) -> DataF
     without an id or vector take no part. Both tables are cut into blocks of a
     bounded size, and each query block meets each candidate block in one task.
     """
+    ship_code(queries.sparkSession)
     present = "vec_id is not null and vector is not null"
     queries, candidates = queries.where(present), candidates.where(present)
     blocks = -(-max(1, candidates.count()) // CANDIDATE_BLOCK)
