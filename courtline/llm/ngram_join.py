@@ -38,6 +38,7 @@ COUNTED_SHARE = 0.35
 FREQUENT = 50
 COUNTERS = 1 << 20
 COUNTER_CHUNKS = 64
+SET_BYTES = 5
 PIVOTS = 4
 
 
@@ -140,9 +141,23 @@ def _postings(frequent):
     return run
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """Sorted shingles as the first SET_BYTES bytes of each, as two sets travel for every
+    compared pair. Even in a pair of sets of 20,000, the odds that any two different
+    shingles look alike are below one in 2,000."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes()
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    raw = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, SET_BYTES)
+    whole = np.zeros((len(raw), 8), np.uint8)
+    whole[:, :SET_BYTES] = raw
+    return whole.view(">u8").ravel().astype(np.uint64)
+
+
 def _sets(batches):
     for batch in batches:
-        found = [(_node(s), s.tobytes()) for _, s in shingle_sets(batch["text"]) if len(s)]
+        found = [(_node(s), _packed(s)) for _, s in shingle_sets(batch["text"]) if len(s)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.binary())],
             names=["node", "shingles"],
@@ -153,7 +168,7 @@ def _compare(batches):
     for batch in batches:
         away, linked = [], []
         for x, y in zip(batch["left_set"], batch["right_set"]):
-            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+            x, y = _unpacked(x), _unpacked(y)
             both = len(np.intersect1d(x, y, assume_unique=True))
             union = len(x) + len(y) - both
             away.append(1 - both / union)
