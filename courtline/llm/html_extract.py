@@ -52,7 +52,7 @@ PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dt
 BLOCK = PROSE | NOT_TEXT | ARTICLE | {
     "html", "body", "div", "section", "ul", "ol", "dl", "table", "thead", "tbody", "tfoot", "caption", "figure",
     "figcaption", "address", "fieldset", "hr", "hgroup", "details", "summary", "center",
-}
+}
 VOID = {"br", "img", "hr", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track", "param"}
 
 
