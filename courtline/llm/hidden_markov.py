@@ -64,7 +64,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return (
         texts.select("text").mapInArrow(_count, "word long, kind int, n long")
         .groupBy("word").agg(F.first("kind").alias("kind"), F.sum("n").alias("n"))
-    )
+    )
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
@@ -106,7 +106,7 @@ def _coded(shared):
                     symbol = np.where(own, v.symbols[at], symbol)
                     log_n = np.where(sent, log_count[at], 0.0)
                 sums = [np.concatenate([[0.0], np.cumsum(x)]) for x in (
-                    log_n * own, log_n * ~own, np.where(own, 0.0, v.class_log[kind]), sent)]
+                    log_n * own, log_n * ~own, np.where(own, 0.0, v.class_log[kind]), sent)]
                 symbol = symbol.astype("<i2")
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                     own_log, class_log, weight_log, known = (s[b] - s[a] for s in sums)
