@@ -41,7 +41,7 @@ def test_resent_point_counts_once(spark, tmp_path, runner, arrival):
             "feed_seq": days, "match_id": "20240501-M-Open-F-Ann-Bea", "pt": 1, "svr": 1, "score": "0-0",
             "first_serve": "4*", "second_serve": None, "pt_winner": 1, "event_at": played,
             "received_at": played + dt.timedelta(days=days),
-        }
+        }
         row = tuple(values[f.name] for f in FEED_SCHEMA)
         target = tmp_path / "feed" / f"point_feed_{file}.parquet"
         os.makedirs(target.parent, exist_ok=True)
