@@ -10,7 +10,11 @@ rarest shingles) and uses relations between sets to skip work:
 * in every list a few pivot sets, those nearest to the rest, are compared
   first. A set that a pivot answers for belongs to the pivot's group and is
   not compared with the others of that group. For sets the pivots did not
-  settle, the computed distances to the pivot bound all other distances
+  settle, answers follow from how each set differs from the list's first
+  pivot: a set that does not link with the pivot links with another set only
+  if both differ from the pivot in the same shingles. So the differences
+  are indexed, again by prefixes, and sets are compared where they meet. For
+  sets far from the pivot, the distances to it bound all other distances
   (Jaccard distance is a metric), and only pairs within reach are compared.
 
 No link between groups is lost: whatever is skipped is already connected or
@@ -40,6 +44,10 @@ COUNTERS = 1 << 20
 COUNTER_CHUNKS = 64
 SET_BYTES = 5
 PIVOTS = 4
+# Differences from a pivot are indexed for sets at most this Jaccard distance away.
+NEAR = 0.75
+# Lists longer than this compare every set with the first pivot, matches being possible or not.
+LONG_LIST = 50
 
 
 def shingle_sets(column: pa.Array, width: int = WIDTH):
@@ -166,16 +174,28 @@ def _sets(batches):
 
 def _compare(batches):
     for batch in batches:
-        away, linked = [], []
-        for x, y in zip(batch["left_set"], batch["right_set"]):
+        linked, away, size, sizes, differences = [], [], [], [], []
+        for x, y, first in zip(batch["left_set"], batch["right_set"], batch["first"].to_pylist()):
             x, y = _unpacked(x), _unpacked(y)
             both = len(np.intersect1d(x, y, assume_unique=True))
             union = len(x) + len(y) - both
-            away.append(1 - both / union)
             linked.append(100 * both >= PERCENT * union)
+            away.append(1 - both / union)
+            size.append(len(x))
+            sizes.append(len(x) + len(y))
+            wanted = first and away[-1] <= NEAR
+            differences.append(np.setxor1d(x, y, assume_unique=True).view(np.int64) if wanted else None)
         yield pa.RecordBatch.from_arrays(
-            [batch["left"], batch["right"], pa.array(away, pa.float64()), pa.array(linked, pa.bool_())],
-            names=["left", "right", "away", "linked"],
+            [
+                batch["left"],
+                batch["right"],
+                pa.array(linked, pa.bool_()),
+                pa.array(away, pa.float64()),
+                pa.array(size, pa.int64()),
+                pa.array(sizes, pa.int64()),
+                pa.array(differences, pa.list_(pa.int64())),
+            ],
+            names=["left", "right", "linked", "away", "size", "sizes", "differences"],
         )
 
 
@@ -190,7 +210,9 @@ def _in_reach(a: str, b: str):
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, described: DataFrame) -> DataFrame:
-    """Each pair with its distance and whether it links. Only texts in a pair are read again."""
+    """Each pair (left, right, first) with its distance, whether it links and, for near
+    sets where ``first`` asks for it, the shingles that only one of them has.
+    Only texts in a pair are read again."""
     nodes = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
     keys = scratch_table(
         described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key")), "set-keys"
@@ -203,7 +225,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, described: DataFrame) -> DataF
     right = sets.select(F.col("node").alias("right"), F.col("shingles").alias("right_set"))
     return scratch_table(
         pairs.join(left, "left").join(right, "right").mapInArrow(
-            _compare, "left long, right long, away double, linked boolean"
+            _compare,
+            "left long, right long, linked boolean, away double, size long, sizes long, differences array<long>",
         ),
         "compared-sets",
     )
@@ -239,16 +262,23 @@ def _labelled(documents: DataFrame) -> DataFrame:
     lists = scratch_table(lists, "index-lists")
 
     a, b = lists.alias("a"), lists.where(F.col("rank") <= PIVOTS).alias("b")
+    # Ranks follow one order in all lists, so a pair has the same pivot in all of them.
+    first = F.expr(f"b.rank = 1 and a.rank > {PIVOTS}")
     pairs = (
-        a.join(b, F.expr("a.token = b.token and a.rank > b.rank") & _in_reach("a", "b"))
-        .select(F.expr("least(a.node, b.node)").alias("left"), F.expr("greatest(a.node, b.node)").alias("right"))
-        .distinct()
+        a.join(
+            b,
+            F.expr("a.token = b.token and a.rank > b.rank")
+            & (_in_reach("a", "b") | first & (F.col("a.members") > LONG_LIST)),
+        )
+        .groupBy(F.col("a.node").alias("left"), F.col("b.node").alias("right"))
+        .agg(F.max(first).alias("first"))
     )
     compared = _compared(scratch_table(pairs, "pivot-pairs"), texts, described)
     links = compared.where("linked").select("left", "right")
     groups = _groups(links)
 
-    rest = scratch_table(_unsettled(lists, compared, groups), "unsettled-pairs")
+    rest = _unsettled_near(compared, groups).unionByName(_unsettled_far(lists, compared, groups)).distinct()
+    rest = scratch_table(rest.withColumn("first", F.lit(False)), "unsettled-pairs")
     if not rest.isEmpty():
         more = _compared(rest, texts, described).where("linked").select("left", "right")
         if not more.isEmpty():
@@ -274,26 +304,74 @@ def similarity_groups(documents: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(lists: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a long list that no pivot settled: different groups, and near
-    enough by their distances to the list's first pivot."""
+def _shared_differences():
+    """How many of a set's differences from its pivot any set that links with it has too,
+    unless both link with the pivot.
+
+    Sets link when they differ in at most ``slack`` of their summed sizes. Two sets differ
+    in the differences that only one of them has, and no set is larger than the pivot and
+    its own differences together; both least numbers follow from this.
+    """
+    slack = (100 - PERCENT) / (100 + PERCENT)
+    beyond = F.col("differ") - slack * F.col("sizes")
+    return F.when(beyond > 1e-9, F.greatest(F.lit(1), F.ceil(beyond / (1 + slack) - 1e-9))).otherwise(
+        F.floor(F.col("differ") * (1 - slack) / 2 - 1e-9) + 1
+    )
+
+
+def _unsettled_near(compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of different groups near one first pivot that share enough differences from it to link."""
+    entries = (
+        compared.where("differences is not null")
+        .join(groups.toDF("left", "component"), "left", "left")
+        .join(groups.toDF("right", "pivot_component"), "right", "left")
+        .select(
+            F.col("right").alias("pivot"),
+            F.col("left").alias("node"),
+            F.coalesce("component", "left").alias("component"),
+            F.expr("coalesce(component, left) = coalesce(pivot_component, right)").alias("settled"),
+            "size",
+            F.size("differences").alias("differ"),
+            "sizes",
+            F.explode("differences").alias("shingle"),
+        )
+    )
+    entries = scratch_table(entries, "differences")
+    held = entries.groupBy("pivot", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Differences rare around the pivot come first; ``rest`` counts those from one on.
+    rarest_last = Window.partitionBy("pivot", "node").orderBy(F.desc("holders"), "shingle")
+    entries = (
+        entries.join(held, ["pivot", "shingle"])
+        .withColumn("rest", F.row_number().over(rarest_last))
+        .where(F.col("rest") >= _shared_differences())
+    )
+    entries = scratch_table(entries, "difference-lists")
+    enough = F.expr(
+        f"2 * least(a.rest, b.rest) * {100 + PERCENT}"
+        f" >= (a.differ + b.differ) * {100 + PERCENT} - (a.size + b.size) * {100 - PERCENT}"
+    )
+    met = F.expr(
+        "a.pivot = b.pivot and a.shingle = b.shingle and a.component != b.component and (b.settled or a.node < b.node)"
+    )
+    return entries.where("not settled").alias("a").join(entries.alias("b"), met & enough).select(*_ordered())
+
+
+def _ordered():
+    return F.expr("least(a.node, b.node)").alias("left"), F.expr("greatest(a.node, b.node)").alias("right")
+
+
+def _unsettled_far(lists: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of different groups in a long list, one of them far from the list's first pivot,
+    that their distances to it leave within reach."""
     long_lists = lists.where(F.col("members") > PIVOTS + 1).join(groups, "node", "left")
     long_lists = long_lists.withColumn("component", F.coalesce("component", "node"))
-    first = long_lists.where("rank = 1").select(
-        "token", F.col("node").alias("pivot"), F.col("component").alias("pivot_component")
-    )
-    away = compared.select(
-        F.explode(F.expr("array(struct(left as node, right as pivot, away), struct(right as node, left as pivot, away))"))
-    ).select("col.*")
+    first = long_lists.where("rank = 1").select("token", F.col("node").alias("pivot"))
+    away = compared.select(F.col("left").alias("node"), F.col("right").alias("pivot"), "away")
     entries = long_lists.where(F.col("rank") > PIVOTS).join(first, "token").join(away, ["node", "pivot"], "left")
-    others, entries = entries.alias("b"), entries.where("component != pivot_component").alias("a")
-    near = F.expr(f"abs(a.away - b.away) <= {1 - PERCENT / 100} + 1e-9")
-    return (
-        entries.join(others, F.expr("a.token = b.token and a.component != b.component") & _in_reach("a", "b"))
-        .where(F.coalesce(near, F.lit(True)))
-        .select(F.expr("least(a.node, b.node)").alias("left"), F.expr("greatest(a.node, b.node)").alias("right"))
-        .distinct()
-    )
+    entries = entries.withColumn("far", F.coalesce(F.col("away") > NEAR, F.lit(True)))
+    within = F.expr(f"coalesce(abs(a.away - b.away) <= {1 - PERCENT / 100} + 1e-9, true)")
+    met = F.expr("a.token = b.token and a.component != b.component and (not b.far or a.node < b.node)")
+    return entries.where("far").alias("a").join(entries.alias("b"), met & within & _in_reach("a", "b")).select(*_ordered())
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:

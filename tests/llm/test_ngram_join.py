@@ -59,6 +59,23 @@ def test_groups_equal_brute_force(spark, monkeypatch, seed, frequent, pivots):
     assert sorted(map(tuple, ngram_join.similarity_groups(docs).collect())) == expected_groups(rows)
 
 
+@pytest.mark.parametrize("near,long_list", [(0.75, 50), (0.75, 5), (0.3, 5), (0.0, 5)])
+def test_one_large_group_on_the_edge_of_linking(spark, monkeypatch, near, long_list):
+    """Texts that keep most lines of one passage: many are about as near to each other as a link asks for."""
+    monkeypatch.setattr(ngram_join, "NEAR", near)
+    monkeypatch.setattr(ngram_join, "LONG_LIST", long_list)
+    rng = random.Random(7)
+    lines = [[f"v{rng.randrange(900)}" for _ in range(8)] for _ in range(12)]
+    rows = []
+    for i in range(260):
+        words = [w for line in lines if rng.random() < 0.85 for w in line]
+        rows.append((i, " ".join(words + [f"own{i}x{k}" for k in range(rng.randint(0, 14))])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = expected_groups(rows)
+    assert 20 < len({group for _, _, group in expected}) < 240
+    assert sorted(map(tuple, ngram_join.similarity_groups(docs).collect())) == expected
+
+
 def test_empty_table(spark):
     assert ngram_join.similarity_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
