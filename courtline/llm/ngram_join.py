@@ -15,7 +15,10 @@ rarest shingles) and uses relations between sets to skip work:
   if both differ from the pivot in the same shingles. So the differences
   are indexed, again by prefixes, and sets are compared where they meet. For
   sets far from the pivot, the distances to it bound all other distances
-  (Jaccard distance is a metric), and only pairs within reach are compared.
+  (Jaccard distance is a metric), and only pairs within reach are compared;
+* before two whole sets are brought together, their sketches are: a few bits a
+  shingle from which a least number of differences follows. Most pairs that
+  only share a passage are too far apart by that number alone.
 
 No link between groups is lost: whatever is skipped is already connected or
 provably too far apart. Shingles are 64-bit hashes.
@@ -73,15 +76,36 @@ def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of ``shingles`` falls into each of at least as many cells, as bits."""
+    cells = max(8, 1 << (len(shingles) - 1).bit_length())
+    held = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((held & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of shingles that at least are in only one of two sets with these sketches."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _describe(batches):
     for batch in batches:
-        sizes, nodes = [0] * batch.num_rows, [None] * batch.num_rows
+        sizes, nodes, sketches = [0] * batch.num_rows, [None] * batch.num_rows, [None] * batch.num_rows
         for row, s in shingle_sets(batch["text"]):
             if len(s):
-                sizes[row], nodes[row] = len(s), _node(s)
+                sizes[row], nodes[row], sketches[row] = len(s), _node(s), sketch(s)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
-            names=["doc_id", "text_key", "n_shingles", "node"],
+            [
+                batch["doc_id"],
+                batch["text_key"],
+                pa.array(sizes, pa.int64()),
+                pa.array(nodes, pa.int64()),
+                pa.array(sketches, pa.binary()),
+            ],
+            names=["doc_id", "text_key", "n_shingles", "node", "sketch"],
         )
 
 
@@ -209,6 +233,28 @@ def _in_reach(a: str, b: str):
     )
 
 
+def _may_link(batches):
+    for batch in batches:
+        columns = (batch[c].to_pylist() for c in ("first", "sizes", "left_sketch", "right_sketch"))
+        kept = [
+            first or (100 - PERCENT) * sizes >= (100 + PERCENT) * least_difference(x, y)
+            for first, sizes, x, y in zip(*columns)
+        ]
+        yield batch.select(["left", "right", "first"]).filter(pa.array(kept, pa.bool_()))
+
+
+def _worth_comparing(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """``pairs`` (left, right, first) without those whose sketches rule out a link;
+    where ``first`` is set the distance is wanted in any case."""
+    sketches = described.where("node is not null").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    return (
+        pairs.join(sketches.toDF("left", "left_size", "left_sketch"), "left")
+        .join(sketches.toDF("right", "right_size", "right_sketch"), "right")
+        .select("left", "right", "first", F.expr("left_size + right_size").alias("sizes"), "left_sketch", "right_sketch")
+        .mapInArrow(_may_link, "left long, right long, first boolean")
+    )
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, described: DataFrame) -> DataFrame:
     """Each pair (left, right, first) with its distance, whether it links and, for near
     sets where ``first`` asks for it, the shingles that only one of them has.
@@ -244,7 +290,8 @@ def _labelled(documents: DataFrame) -> DataFrame:
     ship_code(spark)
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     described = scratch_table(
-        texts.mapInArrow(_describe, "doc_id long, text_key long, n_shingles long, node long"), "described-sets"
+        texts.mapInArrow(_describe, "doc_id long, text_key long, n_shingles long, node long, sketch binary"),
+        "described-sets",
     )
     frequent = spark.sparkContext.broadcast(_frequent(texts.select("text")))
     postings = texts.select("text").mapInArrow(
@@ -273,12 +320,12 @@ def _labelled(documents: DataFrame) -> DataFrame:
         .groupBy(F.col("a.node").alias("left"), F.col("b.node").alias("right"))
         .agg(F.max(first).alias("first"))
     )
-    compared = _compared(scratch_table(pairs, "pivot-pairs"), texts, described)
+    compared = _compared(scratch_table(_worth_comparing(pairs, described), "pivot-pairs"), texts, described)
     links = compared.where("linked").select("left", "right")
     groups = _groups(links)
 
     rest = _unsettled_near(compared, groups).unionByName(_unsettled_far(lists, compared, groups)).distinct()
-    rest = scratch_table(rest.withColumn("first", F.lit(False)), "unsettled-pairs")
+    rest = scratch_table(_worth_comparing(rest.withColumn("first", F.lit(False)), described), "unsettled-pairs")
     if not rest.isEmpty():
         more = _compared(rest, texts, described).where("linked").select("left", "right")
         if not more.isEmpty():

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from courtline.llm import ngram_join
@@ -76,6 +77,31 @@ def test_one_large_group_on_the_edge_of_linking(spark, monkeypatch, near, long_l
     assert sorted(map(tuple, ngram_join.similarity_groups(docs).collect())) == expected
 
 
+def test_sketches_never_overstate_the_difference():
+    rng = np.random.default_rng(5)
+    for shared, left, right in [(0, 1, 1), (7, 0, 2), (300, 40, 9), (900, 0, 200), (0, 700, 600), (50, 2000, 3)]:
+        values = rng.integers(0, 1 << 63, shared + left + right).astype(np.uint64)
+        a, b = values[: shared + left], np.concatenate([values[:shared], values[shared + left :]])
+        least = ngram_join.least_difference(ngram_join.sketch(a), ngram_join.sketch(b))
+        assert least <= left + right
+        assert shared or min(left, right) < 100 or least > (left + right) / 4
+
+
+def test_texts_that_share_only_a_passage_are_compared_with_one_pivot_at_most(spark, monkeypatch):
+    sizes = {}
+
+    def measured(df, name, write=ngram_join.scratch_table):
+        table = write(df, name)
+        sizes[name] = sizes.get(name, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(ngram_join, "scratch_table", measured)
+    rows = [(i, " ".join([f"p{k}" for k in range(60)] + [f"own{i}x{k}" for k in range(240)])) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, ngram_join.similarity_groups(docs).collect())) == expected_groups(rows)
+    assert sizes["compared-sets"] < len(rows)
+
+
 def test_empty_table(spark):
     assert ngram_join.similarity_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
