@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.text import broadcast_if_small, hashed_words, mixed, scratch_table
+from courtline.llm.text import broadcast_if_small, hashed_words, mixed, only_result_stays, scratch_table
 from courtline.operators.graph import connected_components
 from courtline.session import ship_code
 
@@ -255,6 +255,7 @@ def _worth_comparing(pairs: DataFrame, described: DataFrame) -> DataFrame:
     )
 
 
+@only_result_stays
 def _compared(pairs: DataFrame, texts: DataFrame, described: DataFrame) -> DataFrame:
     """Each pair (left, right, first) with its distance, whether it links and, for near
     sets where ``first`` asks for it, the shingles that only one of them has.
@@ -283,6 +284,7 @@ def _groups(links: DataFrame) -> DataFrame:
     return scratch_table(connected_components(both.select("col.*")), "set-groups")
 
 
+@only_result_stays
 def _labelled(documents: DataFrame) -> DataFrame:
     """(doc_id, text_key, n_shingles, node, component) of every row; rows of one
     component are connected by links."""
@@ -331,9 +333,10 @@ def _labelled(documents: DataFrame) -> DataFrame:
         if not more.isEmpty():
             groups = _groups(links.unionByName(more))
 
-    return described.join(groups, "node", "left").select(
+    labelled = described.join(groups, "node", "left").select(
         "doc_id", "text_key", "n_shingles", "node", F.coalesce("component", "node").alias("component")
     )
+    return scratch_table(labelled, "labelled-documents")
 
 
 def similarity_groups(documents: DataFrame) -> DataFrame:
@@ -344,7 +347,7 @@ def similarity_groups(documents: DataFrame) -> DataFrame:
     that share a doc_id are treated as separate texts; a NULL doc_id stays
     NULL unless a linked row has one. Other columns are ignored.
     """
-    rows = scratch_table(_labelled(documents), "labelled-documents")
+    rows = _labelled(documents)
     smallest = rows.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -427,7 +430,7 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     The row with the group's smallest doc_id stays. Texts without words link
     with nothing and stay. Of fully repeated rows (equal doc_id and text) one stays.
     """
-    rows = scratch_table(_labelled(documents), "labelled-documents")
+    rows = _labelled(documents)
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     chosen = rows.where("node is not null").groupBy("component").agg(F.min(first).alias("chosen"))
     gone = rows.join(chosen, "component").where(first != F.col("chosen")).select("doc_id", "text_key").distinct()

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from courtline.llm import ngram_join
+from courtline.llm import ngram_join, text
 
 
 def expected_groups(rows):
@@ -102,6 +102,14 @@ def test_texts_that_share_only_a_passage_are_compared_with_one_pivot_at_most(spa
     assert sizes["compared-sets"] < len(rows)
 
 
+def test_only_the_result_stays_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(text, "work_root", lambda spark, *parts: "/".join([str(tmp_path), *parts]))
+    rows = [(i, " ".join(f"w{k}" for k in range(i % 2, 60))) for i in range(8)]
+    found = ngram_join.similarity_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [p.name.rsplit("-", 1)[0] for p in (tmp_path / "scratch").iterdir()] == ["labelled-documents"]
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_empty_table(spark):
     assert ngram_join.similarity_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
