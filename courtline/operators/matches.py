@@ -133,19 +133,16 @@ def _longest_by_side() -> list[Column]:
 def match_outcomes(cleaned: DataFrame) -> DataFrame:
     """Winner and loser of each match with both names: the side that won the
     last recorded point, when every row of that point number agrees."""
-    per_point = (
+    # The last point won by each side, and by neither, tell who won the last one; each task
+    # reduces its points to one row per match before any are shuffled.
+    winner = {"by1": F.col("pt_winner") == 1, "by2": F.col("pt_winner") == 2, "by_other": ~F.col("pt_winner").isin(1, 2)}
+    last = (
         cleaned.where(F.col("player1_name").isNotNull() & F.col("player2_name").isNotNull())
-        .groupBy(*M, "point_id")
-        .agg(F.min("pt_winner").alias("wmin"), F.max("pt_winner").alias("wmax"))
-    )
-    last = per_point.groupBy(*M).agg(
-        F.max("point_id").alias("last_point"),
-        F.max_by(F.struct("wmin", "wmax"), "point_id").alias("lw"),
-    )
-    side = F.when(
-        F.col("last_point").isNotNull() & (F.col("lw.wmin") == F.col("lw.wmax")) & F.col("lw.wmin").isin(1, 2),
-        F.col("lw.wmin"),
+        .groupBy(*M)
+        .agg(F.max("point_id").alias("last_point"), *(F.max(F.when(won, F.col("point_id"))).alias(c) for c, won in winner.items()))
     )
+    by1, by2, by_other = (F.coalesce(F.col(c) == F.col("last_point"), F.lit(False)) for c in winner)
+    side = F.when(by1 & ~by2 & ~by_other, 1).when(by2 & ~by1 & ~by_other, 2)
     return last.withColumn("winner_side", side.cast("int")).select(
         *M,
         "last_point",
