@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from courtline.functions.rally import is_ace
-from courtline.operators.joins import join_null_safe
 from courtline.schemas import MATCH_COLUMNS
 
 M = list(MATCH_COLUMNS)
@@ -43,37 +42,32 @@ def match_summary(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def running_points_won(cleaned: DataFrame, block_size: int = POINT_BLOCK, match: Sequence[str] = MATCH_COLUMNS) -> DataFrame:
+def running_points_won(
+    cleaned: DataFrame, block_size: int = POINT_BLOCK, match: Sequence[str] = MATCH_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
     """For every point, the points each side had won in its match up to and
     including this point number (rows sharing a number get equal tallies).
-    ``match`` names the columns that tell matches apart.
+    ``match`` names the columns that tell matches apart, ``keep`` further ones to carry along.
 
     Computed as a two-level prefix sum: totals per block of point numbers, offsets
     of each block from them (a window over the blocks of one match), then a
-    window over the points inside each block.
+    window over the points inside each block. An offset goes into its block as a
+    row before the first point, so points are ordered once and joined with nothing.
     """
     match = list(match)
-    won = [F.count_if(F.col("pt_winner") == side) for side in (1, 2)]
+    won = [F.when(F.col("pt_winner") == side, 1).otherwise(0).cast("long").alias(f"won{side}") for side in (1, 2)]
     points = cleaned.where(F.col("point_id").isNotNull()).select(
-        *match, "point_id", "pt_winner", _block("point_id", block_size).alias("block")
+        *match, "point_id", "pt_winner", *keep, _block("point_id", block_size).alias("block"), *won
     )
-    blocks = points.groupBy(*match, "block").agg(won[0].alias("b1"), won[1].alias("b2"))
+    blocks = points.groupBy(*match, "block").agg(F.sum("won1").alias("b1"), F.sum("won2").alias("b2"))
     before = Window.partitionBy(*match).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        *match,
-        "block",
-        F.coalesce(F.sum("b1").over(before), F.lit(0)).alias("o1"),
-        F.coalesce(F.sum("b2").over(before), F.lit(0)).alias("o2"),
-    )
+    offsets = blocks.select(*match, "block", *(F.sum(f"b{side}").over(before).alias(f"won{side}") for side in (1, 2)))
+    # Only matches of several blocks have offsets; their point_id is NULL, which sorts first.
+    counted = points.unionByName(offsets.where("won1 > 0 or won2 > 0"), allowMissingColumns=True)
     # A range window takes in all rows of the current point number.
     upto = Window.partitionBy(*match, "block").orderBy("point_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return join_null_safe(points, offsets, [*match, "block"]).select(
-        *match,
-        "point_id",
-        "pt_winner",
-        (F.col("o1") + won[0].over(upto)).alias("side1_won_so_far"),
-        (F.col("o2") + won[1].over(upto)).alias("side2_won_so_far"),
-    )
+    tallies = [F.sum(f"won{side}").over(upto).alias(f"side{side}_won_so_far") for side in (1, 2)]
+    return counted.select(*match, "point_id", "pt_winner", *keep, *tallies).where("point_id is not null")
 
 
 def longest_point_streaks(cleaned: DataFrame, block_size: int = POINT_BLOCK) -> DataFrame:

@@ -42,3 +42,11 @@ def test_outcomes_reduce_points_before_the_shuffle(spark):
     assert "SortAggregate" not in plan(found)
     sides = {r["date"].day: (r["last_point"], r["winner_side"], r["winner"]) for r in found.collect()}
     assert sides == {5: (2, 1, "Ann One"), 6: (2, None, None), 7: (None, None, None)}
+
+
+def test_running_tallies_join_no_points(spark):
+    found = running_points_won(cleaned(spark, *((n, 1 + n % 2, 5) for n in range(9))), block_size=4)
+    assert "Join" not in plan(found)
+    assert {(r["point_id"], r["side1_won_so_far"], r["side2_won_so_far"]) for r in found.collect()} == {
+        (n, n // 2 + 1, (n + 1) // 2) for n in range(9)
+    }
