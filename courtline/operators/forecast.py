@@ -48,15 +48,15 @@ def match_states(points: DataFrame) -> DataFrame:
     Everything comes from the point's own score, server and sets, and from the
     points won earlier in the match. A missing counter counts as even.
     """
-    tallies = running_points_won(
-        points.select("match_id", F.col("pt").alias("point_id"), parse_int("pt_winner").alias("pt_winner")), match=["match_id"]
+    numbers = {c: F.coalesce(parse_int(c), F.lit(0)) for c in ("set1", "set2", "gm1", "gm2", "svr")}
+    dated = (
+        points.withColumns({"date": match_id_parts()["date"], "pt_winner": parse_int("pt_winner"), **numbers})
+        .where("date is not null")
+        .withColumnRenamed("pt", "point_id")
     )
+    tallies = running_points_won(dated, match=["match_id"], keep=["date", *numbers, "pts"])
     # The tally includes the point itself, which is not known yet.
-    before = [F.col(f"side{k}_won_so_far") - F.coalesce((F.col("pt_winner") == k).cast("int"), F.lit(0)) for k in (1, 2)]
-    tallies = tallies.select(
-        "match_id", F.col("point_id").alias("pt"), before[0].alias("won1"), before[1].alias("won2")
-    )
-    numbers = {c: F.coalesce(parse_int(c), F.lit(0)) for c in ("set1", "set2", "gm1", "gm2", "svr")}
+    before = {f"won{k}": F.col(f"side{k}_won_so_far") - F.coalesce((F.col("pt_winner") == k).cast("int"), F.lit(0)) for k in (1, 2)}
     parts = F.split("pts", "-")
     server_ahead = _game_points(F.get(parts, 0)) - _game_points(F.get(parts, 1))
     sign = F.when(F.col("svr") == 1, 1).when(F.col("svr") == 2, -1).otherwise(0)
@@ -65,10 +65,8 @@ def match_states(points: DataFrame) -> DataFrame:
     total = F.col("won1") + F.col("won2")
     won_ahead = (F.col("won1") - F.col("won2")) / F.sqrt(total + 10.0)
     return (
-        points.withColumn("date", match_id_parts()["date"])
-        .where("date is not null")
-        .withColumns(numbers)
-        .join(tallies, ["match_id", "pt"])
+        tallies.withColumnRenamed("point_id", "pt")
+        .withColumns(before)
         .withColumns(
             {
                 "sets_ahead": F.greatest(F.least(F.col("set1") - F.col("set2"), F.lit(3)), F.lit(-3)).cast("double"),
