@@ -50,3 +50,12 @@ def test_running_tallies_join_no_points(spark):
     assert {(r["point_id"], r["side1_won_so_far"], r["side2_won_so_far"]) for r in found.collect()} == {
         (n, n // 2 + 1, (n + 1) // 2) for n in range(9)
     }
+
+
+def test_new_points_are_compared_within_their_dates(spark):
+    delivered = cleaned(spark, (1, 1, 5), (1, 1, 5), (2, 1, 5), (None, 1, 5), (None, 1, 5), (3, 1, 6))
+    held = cleaned(spark, (2, 1, 5), (None, 1, 5), (3, 1, 4))
+    found = new_points(delivered, held)
+    assert "LeftAnti" not in plan(found)
+    assert re.search(r"BroadcastHashJoin \[date#\d+\], \[date#\d+\], LeftSemi", plan(found))
+    assert sorted((r["date"].day, r["point_id"]) for r in found.collect()) == [(5, 1), (6, 3)]
