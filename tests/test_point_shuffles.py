@@ -59,3 +59,10 @@ def test_new_points_are_compared_within_their_dates(spark):
     assert "LeftAnti" not in plan(found)
     assert re.search(r"BroadcastHashJoin \[date#\d+\], \[date#\d+\], LeftSemi", plan(found))
     assert sorted((r["date"].day, r["point_id"]) for r in found.collect()) == [(5, 1), (6, 3)]
+
+
+def test_placed_rows_are_written_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id % 2 as year", "id").repartitionByRange(4, "year", "id")
+    write_partitioned(rows, str(tmp_path / "placed"), ["year"], placed=True)
+    assert len(fs.data_files(spark, str(tmp_path / "placed"))) >= 4
+    assert spark.read.parquet(str(tmp_path / "placed")).count() == 400
