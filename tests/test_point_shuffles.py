@@ -52,6 +52,12 @@ def test_running_tallies_join_no_points(spark):
     }
 
 
+def test_repeated_points_are_found_in_one_shuffle(spark):
+    found = duplicate_point_groups(raw(spark, ("1", "a"), ("1", None), ("1", "a"), ("2", "a"), ("x", "a"), ("x", "b")))
+    assert plan(found).count("Exchange hashpartitioning") == 1
+    assert {(r["pt"], r["copies"], r["notes_variants"]) for r in found.collect()} == {("1", 3, 2), ("x", 2, 2)}
+
+
 def test_new_points_are_compared_within_their_dates(spark):
     delivered = cleaned(spark, (1, 1, 5), (1, 1, 5), (2, 1, 5), (None, 1, 5), (None, 1, 5), (3, 1, 6))
     held = cleaned(spark, (2, 1, 5), (None, 1, 5), (3, 1, 4))
