@@ -72,3 +72,15 @@ def test_placed_rows_are_written_without_a_shuffle(spark, tmp_path):
     write_partitioned(rows, str(tmp_path / "placed"), ["year"], placed=True)
     assert len(fs.data_files(spark, str(tmp_path / "placed"))) >= 4
     assert spark.read.parquet(str(tmp_path / "placed")).count() == 400
+
+
+def test_delivered_points_are_versioned_in_one_shuffle(spark, tmp_path):
+    at = datetime.datetime(2024, 2, 1)
+    rows = [(n, at, MATCH, "1", "0", "0", "0", "0", pts, "1", "1", "1", "4*", None, None, "1") for n, pts in ((1, "0-0"), (2, "15-0"))]
+    new = spark.createDataFrame(rows, DELIVERED_DDL)
+    history = PointHistory(spark, str(tmp_path / "history"))
+    versions = plan(history._new_versions(new, new, history._matches.read([])))
+    assert len(re.findall(r"Exchange hashpartitioning\(match_id#\d+, block#\d+L?,", versions)) == 1
+    assert not re.search(r"Exchange hashpartitioning\(match_id#\d+, pt#", versions)
+    history.load(new)
+    assert [r["pts"] for r in history.current().collect()] == ["15-0"]
