@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.parsing import ci, safe_rate
 from courtline.functions.rally import is_ace
-from courtline.operators.cleaning import drop_incomplete, match_id_parts, parse_points
+from courtline.operators.cleaning import drop_incomplete, in_blocks, match_id_parts, parse_points
 from courtline.schemas import DIM_MATCH_COLUMNS, MATCH_COLUMNS, SHEET_COLUMNS
 
 UNKNOWN_SURFACE = "Unknown"
@@ -107,7 +107,8 @@ def sheet_hands_by_match_id(sheets: DataFrame) -> DataFrame:
 def kept_points_with_id(raw: DataFrame) -> DataFrame:
     """Rows that cleaning keeps, with their match id, deduplicated on the match
     id plus the 16 cleaned columns."""
-    return drop_incomplete(parse_points(raw, keep=("match_id",))).dropDuplicates()
+    points = drop_incomplete(parse_points(raw, keep=("match_id",)))
+    return in_blocks(points, ["match_id"], F.col("point_id"), points.columns).dropDuplicates().drop("block")
 
 
 def aces_by_surface_year(kept: DataFrame, sheets: DataFrame) -> DataFrame:

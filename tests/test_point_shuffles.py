@@ -58,6 +58,12 @@ def test_repeated_points_are_found_in_one_shuffle(spark):
     assert {(r["pt"], r["copies"], r["notes_variants"]) for r in found.collect()} == {("1", 3, 2), ("x", 2, 2)}
 
 
+def test_kept_points_meet_by_match_and_block(spark):
+    found = kept_points_with_id(raw(spark, ("1", "a"), ("1", "b"), ("2", None), ("x", None), ("y", None)))
+    assert re.search(r"Exchange hashpartitioning\(match_id#\d+, block#\d+L?,", plan(found))
+    assert sorted(r["point_id"] or 0 for r in found.collect()) == [0, 1, 2]
+
+
 def test_new_points_are_compared_within_their_dates(spark):
     delivered = cleaned(spark, (1, 1, 5), (1, 1, 5), (2, 1, 5), (None, 1, 5), (None, 1, 5), (3, 1, 6))
     held = cleaned(spark, (2, 1, 5), (None, 1, 5), (3, 1, 4))
