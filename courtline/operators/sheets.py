@@ -108,7 +108,7 @@ def kept_points_with_id(raw: DataFrame) -> DataFrame:
     """Rows that cleaning keeps, with their match id, deduplicated on the match
     id plus the 16 cleaned columns."""
     points = drop_incomplete(parse_points(raw, keep=("match_id",)))
-    return in_blocks(points, ["match_id"], F.col("point_id"), points.columns).dropDuplicates().drop("block")
+    return in_blocks(points, ["match_id"], F.col("point_id"), points.columns, raw.count()).dropDuplicates().drop("block")
 
 
 def aces_by_surface_year(kept: DataFrame, sheets: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ from __future__ import annotations
 import datetime
 import re
 
+from courtline.operators.cleaning import clean_points
 from courtline.operators.matches import match_outcomes, running_points_won
 from courtline.operators.quality import duplicate_point_groups
 from courtline.operators.sheets import kept_points_with_id
 from courtline.plans import fs
 from courtline.plans.history import DELIVERED_DDL, PointHistory
 from courtline.plans.incremental import CLEANED_DDL, new_points
+from courtline.plans.pipeline import Warehouse, run_load
 from courtline.schemas import RAW_COLUMNS
+from courtline.sources import files
 from courtline.sources.files import write_partitioned
 
 RAW_DDL = ", ".join(f"{c} string" for c in RAW_COLUMNS)
@@ -90,3 +93,23 @@ def test_delivered_points_are_versioned_in_one_shuffle(spark, tmp_path):
     assert not re.search(r"Exchange hashpartitioning\(match_id#\d+, pt#", versions)
     history.load(new)
     assert [r["pts"] for r in history.current().collect()] == ["15-0"]
+
+
+def tasks_by_block(df) -> set[int]:
+    """Over how many tasks points are spread by match and block."""
+    return {int(n) for n in re.findall(r"block#\d+L?, (\d+)\)", plan(df))}
+
+
+def test_more_points_are_cleaned_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(files, "POINTS_PER_TASK", 10)
+    points = raw(spark, *((str(n), None) for n in range(200)))
+    assert tasks_by_block(clean_points(points)) == {21}
+    assert clean_points(points).count() == 200
+
+
+def test_a_large_fact_partition_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "POINTS_PER_TASK", 10)
+    load = Warehouse(spark, str(tmp_path))
+    run_load(load, lambda: raw(spark, *((str(n), None) for n in range(200))))
+    assert len(fs.data_files(spark, load.path("fact"))) > 10
+    assert load.fact().count() == 200
