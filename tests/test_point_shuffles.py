@@ -113,3 +113,11 @@ def test_a_large_fact_partition_is_written_by_many_tasks(spark, tmp_path, monkey
     run_load(load, lambda: raw(spark, *((str(n), None) for n in range(200))))
     assert len(fs.data_files(spark, load.path("fact"))) > 10
     assert load.fact().count() == 200
+
+
+def test_more_new_points_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(files, "POINTS_PER_TASK", 10)
+    delivered, held = cleaned(spark, *((n, 1, 5) for n in range(90))), cleaned(spark, *((n, 1, 5) for n in range(60)))
+    found = new_points(delivered, held)
+    assert tasks_by_block(found) == {16}
+    assert found.count() == 30
