@@ -121,3 +121,10 @@ def test_more_new_points_are_compared_by_more_tasks(spark, monkeypatch):
     found = new_points(delivered, held)
     assert tasks_by_block(found) == {16}
     assert found.count() == 30
+
+
+def test_more_kept_points_are_deduplicated_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(files, "POINTS_PER_TASK", 10)
+    found = kept_points_with_id(raw(spark, *((str(n), None) for n in range(200))))
+    assert tasks_by_block(found) == {21}
+    assert found.count() == 200
