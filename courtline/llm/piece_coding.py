@@ -28,6 +28,9 @@ from courtline.session import ship_code
 SPACE = "▁"
 # Between a character and a following space no piece continues; stretches between such places repeat.
 STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Most models have no piece of both letters and punctuation either; words alone repeat more often.
+# Underscores and raised digits go with punctuation.
+WORD = re.compile(rf"{SPACE}*(?:[^\W_¹²³]+|(?:(?!{SPACE})[\W_¹²³])+)|{SPACE}+")
 REMEMBERED = 300_000
 # Length of the window, in longest pieces, at which the ways are followed back to where they meet.
 WINDOW = 8
@@ -65,12 +68,14 @@ class PieceCoder:
         self.known = begun | self.scores
         # BPE scores are the negated merge ranks: whole numbers.
         self.merges = all(score == int(score) for score in self.scores.values())
-        self.stretches = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        # What texts can be cut into without cutting a piece, if anything.
+        self.cut = next((cut for cut in (WORD, STRETCH) if all(map(cut.fullmatch, self.ids))), None)
         self.ranks = {piece: -score for piece, score in self.scores.items()}
         self.longest = max(map(len, self.ids), default=1)
         self.growth = lru_cache(None)(self._growth)  # at most one entry a piece, and one a single character
         self.apart = lru_cache(REMEMBERED)(self._apart)
-        self.stretch = lru_cache(REMEMBERED)(lambda text: tuple(self._viterbi(text)))
+        search = self._short_viterbi if self.merges else self._viterbi
+        self.stretch = lru_cache(REMEMBERED)(lambda text: tuple(search(text)))
 
     def _growth(self, piece: str) -> tuple[list[tuple[float, str]], list[tuple[float, str]]]:
         """How the first and the last part of ``piece`` grow while its characters are
@@ -159,6 +164,26 @@ class PieceCoder:
                     furthest = end
         yield from self._committed(ways, done, length)
 
+    def _short_viterbi(self, text: str) -> list[int]:
+        """:meth:`_viterbi` of a BPE model for a text so short that all its positions are
+        kept. Without scores and a window it is a third faster."""
+        length, apart, score = len(text), self.apart, self.known.get
+        ways: list[str | None] = ["", *[None] * length]
+        for at in range(length):
+            before = ways[at]
+            if before is None:
+                continue
+            for end in range(at + 1, length + 1):
+                piece = text[at:end]
+                own = score(piece, UNKNOWN)
+                if own is None:
+                    continue
+                if own is UNKNOWN and end > at + 1:
+                    break
+                if ways[end] is None and (not before or apart(before, piece)):
+                    ways[end] = piece
+        return self._committed(ways, 0, length)
+
     @staticmethod
     def _shared(ways: dict[int, str], at: int, furthest: int) -> int:
         """The last position that all ways to the positions from ``at`` on run through."""
@@ -169,7 +194,7 @@ class PieceCoder:
             alive.add(last - len(ways[last]))
         return alive.pop()
 
-    def _committed(self, ways: dict[int, str], start: int, at: int) -> list[int]:
+    def _committed(self, ways: dict[int, str] | list[str], start: int, at: int) -> list[int]:
         """The ids on the best way from ``start`` to ``at``."""
         pieces = []
         while at > start:
@@ -185,10 +210,10 @@ class PieceCoder:
         if not text:
             return []
         text = SPACE + text.replace(" ", SPACE)
-        if not self.stretches:
+        if self.cut is None:
             return list(self._viterbi(text))
         out: list[int] = []
-        for part in STRETCH.findall(text):
+        for part in self.cut.findall(text):
             out += self.stretch(part) if len(part) <= 64 else self._viterbi(part)
         return out
 

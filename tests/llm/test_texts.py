@@ -74,6 +74,15 @@ def test_pieces_equal_the_library_and_decode(spark):
         assert row["restored"]
 
 
+def test_words_are_searched_apart_from_punctuation():
+    coder = piece_coding.PieceCoder(piece_coding.model_path())
+    text = 'Ann, (Bea)  and_Cy\'s "dog"...\n\tÉß 日本🙂 ran; ' * 2
+    marked = piece_coding.SPACE + text.replace(" ", piece_coding.SPACE)
+    assert coder.encode(text) == list(coder._viterbi(marked))
+    assert coder.stretch.cache_info().currsize == len(set(coder.cut.findall(marked)))
+    assert {"Bea", "dog", "ran"} <= {part.strip(piece_coding.SPACE) for part in coder.cut.findall(marked)}
+
+
 def test_unigram_search_takes_the_best_sum():
     coder = piece_coding.PieceCoder(piece_coding.model_path())
     coder.merges = False
